@@ -87,11 +87,18 @@ def letter_of(value: Column, cuts: list[float], alphabet: str) -> Column:
 
 
 def sax_word(win: Column, window: int, nbins: int, cuts: list[float], alphabet: str) -> Column:
-    """SAX word of a window array of exactly ``window`` finite values."""
+    """SAX word of a window array of exactly ``window`` finite values (unrolled scalar form)."""
     paa = paa_items(znorm_items(window_items(win, window)), nbins)
     return F.concat(*[letter_of(p, cuts, alphabet) for p in paa])
 
 
+def window_word(df_col: str, window: int, nbins: int, cuts: list[float], alphabet: str) -> Column:
+    """SAX word of the window array in column ``df_col``: unrolled for short windows, else lambdas."""
+    if window <= UNROLL_MAX_WINDOW:
+        return sax_word(F.col(df_col), window, nbins, cuts, alphabet)
+    return window_word_expr(df_col, window, nbins, cuts, alphabet)
+
+
 def window_paa(win: Column, window: int, nbins: int) -> Column:
     return F.array(*paa_items(znorm_items(window_items(win, window)), nbins))
 
@@ -142,16 +149,8 @@ def word_expr(paa: str, cuts: str, alphabet: str) -> Column:
     )
 
 
-def words_expr(values: str, length: str, w: str, s: str, n: str, cuts: str, alphabet: str) -> Column:
-    """Array of the SAX words of every full window of a series, in window order.
-
-    All arguments are column names, so the setting may vary by row.  Each
-    window is bound once (``transform`` over a one-element array acts as a
-    ``let``), then normalized, reduced to ``N`` bins and quantized.  The whole
-    series is encoded inside its own row: no shuffle is needed.
-    """
-    V, L, W, S, N, C, AL = (_q(x) for x in (values, length, w, s, n, cuts, alphabet))
-    nwin = f"IF({L} >= {W}, ({L} - {W}) div {S} + 1, 0)"
+def _word_of_win(W: str, N: str, C: str, AL: str) -> str:
+    """SQL for the word of a lambda-bound window array ``win`` (settings as SQL expressions)."""
     z = f"((win[i] - m) / (sqrt(q / {W}) + {EPS}))"
     ov = f"greatest(0, least((i + 1) * {N}, (j + 1) * {W}) - greatest(i * {N}, j * {W}))"
     lo = f"(j * {W}) div {N}"
@@ -162,7 +161,7 @@ def words_expr(values: str, length: str, w: str, s: str, n: str, cuts: str, alph
     )
     letter = f"substring({AL}, size(filter({C}, c -> c < p)) + 1, 1)"
     flat_word = f"array_join(array_repeat(substring({AL}, size(filter({C}, c -> c < CAST(0 AS DOUBLE))) + 1, 1), {N}), '')"
-    word_of_win = (
+    return (
         f"IF(array_max(win) = array_min(win), {flat_word}, "
         f"aggregate(win, CAST(0 AS DOUBLE), (a1, x1) -> a1 + x1, sm -> "
         f"element_at(transform(array(sm / {W}), m -> "
@@ -170,13 +169,40 @@ def words_expr(values: str, length: str, w: str, s: str, n: str, cuts: str, alph
         f"array_join(transform(sequence(0, {N} - 1), j -> "
         f"element_at(transform(array({paa_j}), p -> {letter}), 1)), ''))), 1)))"
     )
+
+
+def words_expr(values: str, length: str, w: str, s: str, n: str, cuts: str, alphabet: str) -> Column:
+    """Array of the SAX words of every full window of a series, in window order.
+
+    All arguments are column names, so the setting may vary by row.  Each
+    window is bound once (``transform`` over a one-element array acts as a
+    ``let``), then normalized, reduced to ``N`` bins and quantized.  The whole
+    series is encoded inside its own row: no shuffle is needed.
+    """
+    V, L, W, S, N, C, AL = (_q(x) for x in (values, length, w, s, n, cuts, alphabet))
+    nwin = f"IF({L} >= {W}, ({L} - {W}) div {S} + 1, 0)"
     return F.expr(
         f"IF({nwin} > 0, transform(sequence(0, {nwin} - 1), k -> "
-        f"element_at(transform(array(slice({V}, k * {S} + 1, {W})), win -> {word_of_win}), 1)), "
+        f"element_at(transform(array(slice({V}, k * {S} + 1, {W})), win -> {_word_of_win(W, N, C, AL)}), 1)), "
         f"CAST(array() AS ARRAY<STRING>))"
     )
 
 
+def window_word_expr(win: str, window: int, nbins: int, cuts: list[float], alphabet: str) -> Column:
+    """Word of one window array column with literal settings, as higher-order functions.
+
+    Used for long windows, where the fully unrolled scalar form of
+    :func:`sax_word` grows past what code generation can compile.
+    """
+    cut_arr = "array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in cuts) + ")"
+    body = _word_of_win(str(window), str(nbins), cut_arr, f"'{alphabet}'")
+    return F.expr(f"element_at(transform(array({_q(win)}), win -> {body}), 1)")
+
+
+#: Longest window encoded with the unrolled scalar form.
+UNROLL_MAX_WINDOW = 8
+
+
 def window_count_expr(length: Column, w: Column, s: Column) -> Column:
     """Number of full windows: ``floor((L - W) / S) + 1``, or 0 when ``L < W``."""
     return F.when(length >= w, F.floor((length - w) / s).cast("int") + 1).otherwise(F.lit(0))

@@ -84,7 +84,7 @@ def window_paa(windows: DataFrame, window: int, nbins: int, keys: list[str] = SE
 
 def window_words(windows: DataFrame, cfg: SaxConfig, keys: list[str] = SERIES_KEY) -> DataFrame:
     """Per window: its SAX word, with literal settings compiled into scalar expressions."""
-    word = sax.sax_word(F.col("values"), cfg.window, cfg.nbins, cfg.cuts, cfg.alphabet)
+    word = sax.window_word("values", cfg.window, cfg.nbins, cfg.cuts, cfg.alphabet)
     return windows.select(*keys, "word_idx", "start_pos", word.alias("word"))
 
 

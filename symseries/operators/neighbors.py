@@ -94,6 +94,7 @@ def knn_sparse(query_ids: DataFrame, query_vecs: DataFrame, cand_ids: DataFrame,
         return _block_topk(qdf, cdf, k, unit_norm, exclude_self)
 
     keys = group + ["_qb", "_cb"]
+    q_rep, c_rep = _fresh(q_rep), _fresh(c_rep)
     pairs = (
         q_rep.groupBy(*keys)
         .cogroup(c_rep.groupBy(*keys))
@@ -113,6 +114,11 @@ def knn_sparse(query_ids: DataFrame, query_vecs: DataFrame, cand_ids: DataFrame,
     )
 
 
+def _fresh(df: DataFrame) -> DataFrame:
+    """Re-alias every column so two sides derived from one input do not share attribute ids."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def _out_schema(df: DataFrame, keys: list[str], extra: T.StructType) -> T.StructType:
     fields = [df.schema[c] for c in keys if not c.startswith("_")]
     return T.StructType(fields + list(extra.fields))
@@ -222,6 +228,7 @@ def knn_dense(queries: DataFrame, cands: DataFrame, group: list[str], k: int, *,
         return _topk_frame(d2, qids, cids, k, False)
 
     keys = group + ["_qb", "_cb"]
+    q_rep, c_rep = _fresh(q_rep), _fresh(c_rep)
     pairs = (
         q_rep.groupBy(*keys)
         .cogroup(c_rep.groupBy(*keys))
