@@ -93,9 +93,11 @@ def sax_word(win: Column, window: int, nbins: int, cuts: list[float], alphabet:
 
 
 def window_word(df_col: str, window: int, nbins: int, cuts: list[float], alphabet: str) -> Column:
-    """SAX word of the window array in column ``df_col``: unrolled for short windows, else lambdas."""
-    if window <= UNROLL_MAX_WINDOW:
-        return sax_word(F.col(df_col), window, nbins, cuts, alphabet)
+    """SAX word of the window array in column ``df_col``.
+
+    Uses the compact lambda form: measured faster than the unrolled scalar
+    form once planning time is counted, and its size does not grow with ``W``.
+    """
     return window_word_expr(df_col, window, nbins, cuts, alphabet)
 
 
@@ -118,6 +120,20 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def let(col: Column, fn) -> Column:
+    """Evaluate ``col`` once and pass it to ``fn`` as a lambda variable.
+
+    Catalyst may inline a computed column into every reference inside a
+    lambda; binding it through a one-element ``transform`` evaluates it once.
+    """
+    return F.element_at(F.transform(F.array(col), fn), 1)
+
+
+def let_sql(expr: str, var: str, body: str) -> str:
+    """SQL form of :func:`let`: ``body`` sees ``expr`` evaluated once as ``var``."""
+    return f"element_at(transform(array({expr}), {var} -> {body}), 1)"
+
+
 def paa_expr(win: str, w: str, n: str) -> Column:
     """PAA array of window array column ``win`` with window/letters columns ``w``/``n``.
 
@@ -181,11 +197,12 @@ def words_expr(values: str, length: str, w: str, s: str, n: str, cuts: str, alph
     """
     V, L, W, S, N, C, AL = (_q(x) for x in (values, length, w, s, n, cuts, alphabet))
     nwin = f"IF({L} >= {W}, ({L} - {W}) div {S} + 1, 0)"
-    return F.expr(
+    body = (
         f"IF({nwin} > 0, transform(sequence(0, {nwin} - 1), k -> "
-        f"element_at(transform(array(slice({V}, k * {S} + 1, {W})), win -> {_word_of_win(W, N, C, AL)}), 1)), "
+        f"element_at(transform(array(slice(vv, k * {S} + 1, {W})), win -> {_word_of_win(W, N, C, AL)}), 1)), "
         f"CAST(array() AS ARRAY<STRING>))"
     )
+    return F.expr(let_sql(V, "vv", body))
 
 
 def window_word_expr(win: str, window: int, nbins: int, cuts: list[float], alphabet: str) -> Column:
@@ -196,11 +213,7 @@ def window_word_expr(win: str, window: int, nbins: int, cuts: list[float], alpha
     """
     cut_arr = "array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in cuts) + ")"
     body = _word_of_win(str(window), str(nbins), cut_arr, f"'{alphabet}'")
-    return F.expr(f"element_at(transform(array({_q(win)}), win -> {body}), 1)")
-
-
-#: Longest window encoded with the unrolled scalar form.
-UNROLL_MAX_WINDOW = 8
+    return F.expr(let_sql(_q(win), "win", body))
 
 
 def window_count_expr(length: Column, w: Column, s: Column) -> Column:
@@ -222,12 +235,14 @@ def first_bad_windowed_pos(values: str, length: str, w: str, s: str) -> Column:
     """
     values, length, w, s = _q(values), _q(length), _q(w), _q(s)
     nwin = f"IF({length} >= {w}, ({length} - {w}) div {s} + 1, 0)"
-    bad = f"({values}[p] IS NULL OR isnan({values}[p]) OR abs({values}[p]) = double('Infinity'))"
-    covered = f"(p - least(p div {s}, {nwin} - 1) * {s} < {w})"
-    return F.expr(
-        f"IF({nwin} = 0, CAST(NULL AS INT), "
-        f"array_min(filter(sequence(0, {length} - 1), p -> {bad} AND {covered})))"
+    bad = "(b.v[p] IS NULL OR isnan(b.v[p]) OR abs(b.v[p]) = double('Infinity'))"
+    covered = f"(p - least(p div b.s, b.n - 1) * b.s < b.w)"
+    body = (
+        "IF(b.n = 0, CAST(NULL AS INT), "
+        f"array_min(filter(sequence(0, b.l - 1), p -> {bad} AND {covered})))"
     )
+    bound = f"named_struct('v', {values}, 'l', {length}, 'n', {nwin}, 's', {s}, 'w', {w})"
+    return F.expr(let_sql(bound, "b", body))
 
 
 def bad_value_reason(value: Column) -> Column:
@@ -242,6 +257,11 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
+def all_finite(values: Column) -> Column:
+    """True when every element of the array is finite (the array is evaluated once)."""
+    return let(values, lambda v: F.forall(v, is_finite))
+
+
 # ---------------------------------------------------------------------------
 # Hashing and word distances
 # ---------------------------------------------------------------------------

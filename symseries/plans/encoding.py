@@ -203,7 +203,7 @@ def quantize_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sax_fixed_length(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One symbolic string of about sixteen words per series; the window follows the length."""
     s = tables.read_series(spark, sf_dir)
-    finite = F.forall("values", lambda x: sax.is_finite(x))
+    finite = sax.all_finite(F.col("values"))
     w = F.ceil(F.col("length") / F.lit(FIXED_WORDS)).cast("int")
     staged = (
         s.where((F.col("length") >= 1) & finite)

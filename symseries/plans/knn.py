@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import SHIPPED
 from ..operators import encode, evaluate, features as feat, neighbors
+from ..session import cut_lineage
 from ..sources import tables
 from . import words as W
 
@@ -24,7 +25,9 @@ VOTE_K = 5
 GRAPH_K = 5
 #: Sakoe-Chiba band of the dynamic time warping distance.
 DTW_BAND = 10
-SHIPPED_FILE = (F.col("w") == SHIPPED.window) & (F.col("nb") == SHIPPED.nbins) & (F.col("a") == SHIPPED.size)
+def shipped_file() -> F.Column:
+    """Word files written at the shipped setting."""
+    return (F.col("w") == SHIPPED.window) & (F.col("nb") == SHIPPED.nbins) & (F.col("a") == SHIPPED.size)
 
 
 def _paired_datasets(ids: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def shipped_files(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFram
     ``ids``: ``dataset, split, row_idx`` for every distinct row id (wordless
     included); ``vectors``: ``dataset, split, row_idx, word, weight``, per-split IDF.
     """
-    rows = W.word_file_rows(spark, sf_dir).where(SHIPPED_FILE)
+    rows = W.word_file_rows(spark, sf_dir).where(shipped_file())
     ids = rows.select("dataset", "split", "row_idx").distinct()
     ids = ids.join(_paired_datasets(ids), "dataset", "left_semi")
     kept = feat.kept_tokens(rows)
@@ -46,7 +49,7 @@ def shipped_files(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFram
     counts = feat.document_counts(rows.select(*feat.DOC_KEY).distinct(), tables.FILE_KEY)
     idf = feat.word_idf(bags, counts, tables.FILE_KEY)
     vecs = feat.tfidf(bags, idf, tables.FILE_KEY, feat.DOC_KEY).select("dataset", "split", "row_idx", "word", "weight")
-    return ids, vecs
+    return cut_lineage(ids), cut_lineage(vecs)
 
 
 def train_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,17 +115,17 @@ def knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classify_train_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest labelled neighbour when test vectors reuse the training IDF."""
-    rows = W.word_file_rows(spark, sf_dir).where(SHIPPED_FILE)
+    rows = W.word_file_rows(spark, sf_dir).where(shipped_file())
     ids = rows.select("dataset", "split", "row_idx").distinct()
     ids = ids.join(_paired_datasets(ids), "dataset", "left_semi")
-    vecs = W.tfidf_train_idf(spark, sf_dir).where(SHIPPED_FILE).select("dataset", "split", "row_idx", "word", "weight")
+    vecs = W.tfidf_train_idf(spark, sf_dir).where(shipped_file()).select("dataset", "split", "row_idx", "word", "weight")
     nn = nearest_labelled(*_roles(ids, vecs), train_labels(spark, sf_dir), ["dataset"], 1)
     return _one_nn_prediction(nn)
 
 
 def knn_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five nearest other series of every stored training series within its file."""
-    rows = W.word_file_rows(spark, sf_dir).where(SHIPPED_FILE & (F.col("split") == "train"))
+    rows = W.word_file_rows(spark, sf_dir).where(shipped_file() & (F.col("split") == "train"))
     ids = rows.select("dataset", "row_idx").distinct()
     kept = feat.kept_tokens(rows)
     bags = feat.bag_of_words(kept, feat.DOC_KEY)
@@ -140,7 +143,7 @@ def knn_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hashed_knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest labelled training series by signed hashed features (every pair compared)."""
-    rows = W.word_file_rows(spark, sf_dir).where(SHIPPED_FILE)
+    rows = W.word_file_rows(spark, sf_dir).where(shipped_file())
     ids = rows.select("dataset", "split", "row_idx").distinct()
     ids = ids.join(_paired_datasets(ids), "dataset", "left_semi")
     hashed = feat.hashed_bag(feat.kept_tokens(rows), feat.DOC_KEY).select(
@@ -172,13 +175,14 @@ def series_tfidf(words: DataFrame, group: list[str]) -> tuple[DataFrame, DataFra
 
     ``n`` counts every document of the group, also those without a word.
     """
+    words = cut_lineage(words.select(*group, "row_idx", "words"))
     ids = words.select(*group, "row_idx")
     tok = words.select(*group, "row_idx", F.explode("words").alias("word"))
     bags = feat.bag_of_words(tok, group + ["row_idx"])
     counts = feat.document_counts(ids, group)
     idf = feat.word_idf(bags, counts, group)
     vecs = feat.tfidf(bags, idf, group, group + ["row_idx"])
-    return ids, vecs
+    return ids, cut_lineage(vecs)
 
 
 def classify_from_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -197,7 +201,7 @@ def classify_from_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _finite_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = tables.read_series(spark, sf_dir)
-    return s.where((F.col("length") > 0) & F.forall("values", lambda x: encode.sax.is_finite(x)))
+    return s.where((F.col("length") > 0) & encode.sax.all_finite(F.col("values")))
 
 
 def _dense_classify(spark: SparkSession, sf_dir: str, metric: str) -> DataFrame:

@@ -163,7 +163,7 @@ def window_words(points: DataFrame, keys: list[str], cfg: SaxConfig = SENSOR_CFG
         F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_pv"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") == w)
     win = win.select(*keys, "word_idx", F.col("_pv.value").alias("values"))
-    bad = win.where(~F.forall("values", sax.is_finite)).select(*keys).distinct()
+    bad = win.where(~sax.all_finite(F.col("values"))).select(*keys).distinct()
     good = win.join(bad, keys, "left_anti")
     return good.select(*keys, "word_idx",
                        sax.window_word("values", w, cfg.nbins, cfg.cuts, cfg.alphabet).alias("word"))

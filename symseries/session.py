@@ -58,11 +58,21 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder (reliable, not local)."""
+    """Materialize ``df`` in the shared checkpoint folder (reliable, not local).
+
+    Later branches of a plan read the checkpoint instead of recomputing the
+    lineage, and a lost executor never forces the lineage to be replayed.
+    The frame is persisted while the checkpoint is written so it is computed
+    once, not twice.
+    """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def table_path(sf_dir: str, name: str) -> str:
