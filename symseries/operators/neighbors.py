@@ -262,7 +262,7 @@ def dtw_matrix(xs: list[np.ndarray], ys: list[np.ndarray], band: int) -> np.ndar
     qi, ci, lx, ly = qi[ok], ci[ok], lx[ok], ly[ok]
     if len(qi) == 0:
         return out
-    lmax = int(max(lx.max(), ly.max()))
+    lmax = int(max(max(len(v) for v in xs), max(len(v) for v in ys)))
     X = np.full((len(xs), lmax), np.nan)
     Y = np.full((len(ys), lmax), np.nan)
     for r, v in enumerate(xs):
