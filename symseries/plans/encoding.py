@@ -230,3 +230,118 @@ def encoded_sentences(series: DataFrame, cfg: SaxConfig = SHIPPED) -> DataFrame:
         F.lit(cfg.nbins).alias("nb"), F.lit(cfg.size).alias("a"),
         encode.sentence(F.col("words")).alias("sentence"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+def _windows_sql(window: int, stride: int, accepted_only: bool) -> str:
+    """Windows of the canonical series; optionally only series without a bad windowed value."""
+    nwin = f"CASE WHEN length >= {window} THEN (length - {window}) // {stride} + 1 ELSE 0 END"
+    bad = (f"len(list_filter(range(0, length), lambda p: (p - least(p // {stride}, nwin - 1) * {stride} < {window})"
+           f" AND (\"values\"[p + 1] IS NULL OR isnan(\"values\"[p + 1]) OR isinf(\"values\"[p + 1])))) > 0")
+    keep = f"WHERE nwin = 0 OR NOT ({bad})" if accepted_only else ""
+    return f"""
+WITH s AS ({tables.CANONICAL_SERIES_SQL}),
+n AS (SELECT *, {nwin} AS nwin FROM s),
+ok AS (SELECT * FROM n {keep}),
+wi AS (SELECT dataset, split, row_idx, "values", unnest(range(0, nwin)) AS word_idx FROM ok WHERE nwin > 0)
+SELECT dataset, split, row_idx, CAST(word_idx AS INTEGER) AS word_idx,
+       CAST(word_idx * {stride} AS INTEGER) AS start_pos,
+       "values"[word_idx * {stride} + 1 : word_idx * {stride} + {window}] AS win
+FROM wi
+"""
+
+
+def _sax_sql(window: int, stride: int, nbins: int, cuts: list[float], alphabet: str) -> str:
+    """Per window: mean, sd, z, paa and word, following the formulas literally."""
+    xs = [f"win[{i + 1}]" for i in range(window)]
+    mean = f"(({' + '.join(xs)}) / {float(window)})"
+    var = " + ".join(f"({x} - mean) * ({x} - mean)" for x in xs)
+    zs = [f"CASE WHEN flat THEN 0.0 ELSE ({x} - mean) / (sd + 1e-10) END" for x in xs]
+    from ..config import overlap
+    paa = []
+    for j in range(nbins):
+        terms = [f"z[{i + 1}] * {float(overlap(i, j, window, nbins))}" for i in range(window)
+                 if overlap(i, j, window, nbins) > 0]
+        paa.append(f"round(({' + '.join(terms)}) / {float(window)}, 9)")
+    levels = [" + ".join(f"CAST(p[{j + 1}] > {c} AS INTEGER)" for c in cuts) for j in range(nbins)]
+    word = " || ".join(f"substr('{alphabet}', ({lv}) + 1, 1)" for lv in levels)
+    return f"""
+WITH w AS ({_windows_sql(window, stride, True)}),
+m AS (SELECT *, {mean} AS mean, list_min(win) = list_max(win) AS flat FROM w),
+sd AS (SELECT *, sqrt(({var}) / {float(window)}) AS sd FROM m),
+zz AS (SELECT *, [{", ".join(zs)}] AS z FROM sd),
+pp AS (SELECT *, [{", ".join(paa)}] AS p FROM zz)
+SELECT dataset, split, row_idx, word_idx, start_pos, mean, sd, z, p AS paa, {word} AS word FROM pp
+"""
+
+
+SERIES_FROM_WIDE_SQL = tables.CANONICAL_SERIES_SQL
+
+REJECT_BAD_SERIES_SQL = f"""
+WITH s AS ({tables.CANONICAL_SERIES_SQL}),
+n AS (SELECT *, CASE WHEN length >= {SHIPPED.window} THEN (length - {SHIPPED.window}) // {SHIPPED.stride} + 1
+                     ELSE 0 END AS nwin FROM s),
+p AS (SELECT dataset, split, row_idx, "values", unnest(range(0, nwin * {SHIPPED.window})) AS pos FROM n WHERE nwin > 0),
+b AS (SELECT dataset, split, row_idx, min(pos) AS first_bad_pos, any_value("values") AS v FROM p
+      WHERE "values"[pos + 1] IS NULL OR isnan("values"[pos + 1]) OR isinf("values"[pos + 1]) GROUP BY ALL)
+SELECT dataset, split, row_idx, CAST(first_bad_pos AS INTEGER) AS first_bad_pos,
+       CASE WHEN v[first_bad_pos + 1] IS NULL THEN 'null' WHEN isnan(v[first_bad_pos + 1]) THEN 'nan'
+            ELSE 'infinite' END AS reason
+FROM b
+"""
+
+SAX_WORDS_SQL = f"""
+SELECT dataset, split, row_idx, word_idx, start_pos, word
+FROM ({_sax_sql(SHIPPED.window, SHIPPED.stride, SHIPPED.nbins, cut_points(5), "ABCDE")})
+"""
+
+WINDOW_ZNORM_SQL = f"""
+SELECT dataset, split, row_idx, word_idx, mean, sd, z
+FROM ({_sax_sql(SHIPPED.window, SHIPPED.stride, SHIPPED.nbins, cut_points(5), "ABCDE")})
+"""
+
+WINDOW_PAA_SQL = f"""
+SELECT dataset, split, row_idx, word_idx, paa
+FROM ({_sax_sql(SHIPPED.window, SHIPPED.stride, SHIPPED.nbins, cut_points(5), "ABCDE")})
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+SELECT dataset, split, row_idx, word_idx, start_pos, win AS "values"
+FROM ({_windows_sql(OVERLAP_WINDOW, OVERLAP_STRIDE, False)})
+"""
+
+HEAD_SERIES_SQL = f"""
+SELECT * FROM ({tables.CANONICAL_SERIES_SQL})
+QUALIFY row_number() OVER (PARTITION BY dataset, split ORDER BY row_idx) <= {HEAD_ROWS}
+"""
+
+ATTACH_LABELS_SQL = f"""
+SELECT s.dataset, s.split, s.row_idx, l.label
+FROM ({tables.CANONICAL_SERIES_SQL}) s JOIN ({tables.CLEAN_LABELS_SQL}) l USING (dataset, split, row_idx)
+"""
+
+DISTINCT_CLASSES_SQL = f"""
+SELECT DISTINCT CAST(regexp_extract(source_file, '{tables.LABELS_FILE}', 1) AS INTEGER) AS dataset, label
+FROM series_labels
+WHERE regexp_matches(source_file, '{tables.LABELS_FILE}')
+  AND regexp_extract(source_file, '{tables.LABELS_FILE}', 2) = 'train' AND label IS NOT NULL
+"""
+
+SAX_VOCABULARY_SQL = """
+SELECT CAST(i AS BIGINT) AS word_id,
+       substr('ABCDE', CAST(i // 625 % 5 AS INTEGER) + 1, 1) || substr('ABCDE', CAST(i // 125 % 5 AS INTEGER) + 1, 1) ||
+       substr('ABCDE', CAST(i // 25 % 5 AS INTEGER) + 1, 1) || substr('ABCDE', CAST(i // 5 % 5 AS INTEGER) + 1, 1) ||
+       substr('ABCDE', CAST(i % 5 AS INTEGER) + 1, 1) AS word
+FROM range(0, 3125) t(i)
+"""
+
+QUANTIZE_VALUES_SQL = f"""
+SELECT DISTINCT reading_id,
+       substr('ABCD', CAST(value > {cut_points(4)[0]} AS INTEGER) + CAST(value > {cut_points(4)[1]} AS INTEGER)
+                      + CAST(value > {cut_points(4)[2]} AS INTEGER) + 1, 1) AS letter
+FROM readings
+WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)
+"""

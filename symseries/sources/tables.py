@@ -203,3 +203,50 @@ def read_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_labels(read(spark, sf_dir, "series_labels"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the Spark jobs independently.
+# ---------------------------------------------------------------------------
+
+#: Canonical series: one ordered array per distinct (dataset, split, row_idx).
+CANONICAL_SERIES_SQL = f"""
+WITH named AS (
+  SELECT CAST(regexp_extract(source_file, '{NUMERIC_FILE}', 1) AS INTEGER) AS dataset,
+         regexp_extract(source_file, '{NUMERIC_FILE}', 2) AS split,
+         row_idx, [{", ".join(SAMPLE_COLS)}] AS arr
+  FROM series_wide
+  WHERE regexp_matches(source_file, '{NUMERIC_FILE}')
+), one AS (
+  SELECT * FROM named QUALIFY row_number() OVER (PARTITION BY dataset, split, row_idx ORDER BY row_idx) = 1
+), sized AS (
+  SELECT *, COALESCE(list_max(list_transform(range(1, {WIDE_COLUMNS + 1}),
+                                             lambda i: CASE WHEN arr[i] IS NOT NULL THEN i END)), 0) AS length
+  FROM one
+)
+SELECT dataset, split, row_idx, CAST(length AS INTEGER) AS length, arr[1:length] AS "values" FROM sized
+"""
+
+#: Labels: row ids with exactly one distinct non-null label per labels file.
+CLEAN_LABELS_SQL = f"""
+SELECT CAST(regexp_extract(source_file, '{LABELS_FILE}', 1) AS INTEGER) AS dataset,
+       regexp_extract(source_file, '{LABELS_FILE}', 2) AS split,
+       row_idx, min(label) AS label
+FROM series_labels
+WHERE regexp_matches(source_file, '{LABELS_FILE}') AND label IS NOT NULL
+GROUP BY ALL
+HAVING min(label) = max(label)
+"""
+
+#: Rows of valid stored sentence files with their file key.
+WORD_FILE_ROWS_SQL = f"""
+SELECT CAST(regexp_extract(source_file, '{WORD_FILE}', 1) AS INTEGER) AS dataset,
+       regexp_extract(source_file, '{WORD_FILE}', 2) AS split,
+       CAST(regexp_extract(source_file, '{WORD_FILE}', 3) AS INTEGER) AS w,
+       CAST(regexp_extract(source_file, '{WORD_FILE}', 4) AS INTEGER) AS nb,
+       CAST(regexp_extract(source_file, '{WORD_FILE}', 5) AS INTEGER) AS a,
+       row_idx, sentence
+FROM sax_sentences
+WHERE regexp_matches(source_file, '{WORD_FILE}')
+"""
