@@ -201,3 +201,175 @@ def mindist_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("word").distinct()
     )
     return mining.mindist_pairs(words, "ABCDE", cut_points(5), 5, MINDIST_RADIUS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+_TOKENS = r"""
+SELECT source_file, row_idx, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
+FROM (SELECT source_file, row_idx, regexp_extract_all(COALESCE(sentence, ''), '\S+') AS toks FROM sax_sentences)
+"""
+
+_KEPT = rf"""
+SELECT dataset, split, w, nb, a, row_idx, pos, word
+FROM (SELECT f.*, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
+      FROM (SELECT *, regexp_extract_all(COALESCE(sentence, ''), '\S+') AS toks
+            FROM ({tables.WORD_FILE_ROWS_SQL})) f)
+WHERE length(word) = nb
+  AND len(list_filter(string_split(word, ''), lambda c: ascii(c) < 65 OR ascii(c) >= 65 + a)) = 0
+"""
+
+_BAGS = f"""
+SELECT dataset, split, w, nb, a, row_idx, word, count(*) AS tf FROM ({_KEPT}) GROUP BY ALL
+"""
+
+_N = f"""
+SELECT dataset, split, w, nb, a, count(DISTINCT row_idx) AS n FROM ({tables.WORD_FILE_ROWS_SQL}) GROUP BY ALL
+"""
+
+_IDF = f"""
+SELECT b.dataset, b.split, b.w, b.nb, b.a, b.word, count(*) AS df, any_value(n.n) AS n,
+       ln((1 + any_value(n.n)) / (1 + count(*))) + 1 AS idf
+FROM ({_BAGS}) b JOIN ({_N}) n USING (dataset, split, w, nb, a)
+GROUP BY b.dataset, b.split, b.w, b.nb, b.a, b.word
+"""
+
+_TFIDF = f"""
+WITH r AS (SELECT b.*, b.tf * i.idf AS r FROM ({_BAGS}) b JOIN ({_IDF}) i USING (dataset, split, w, nb, a, word))
+SELECT dataset, split, w, nb, a, row_idx, word, tf,
+       r / sqrt(sum(r * r) OVER (PARTITION BY dataset, split, w, nb, a, row_idx)) AS weight
+FROM r
+"""
+
+SCAN_DATASET_CATALOG_SQL = f"""
+WITH f AS (
+  SELECT source_file, 'sentence' AS layout, count(*) AS rows, count(DISTINCT row_idx) AS series
+  FROM sax_sentences GROUP BY source_file
+  UNION ALL
+  SELECT source_file, 'grid' AS layout, count(*) AS rows, count(DISTINCT row_idx) AS series
+  FROM sax_word_grid GROUP BY source_file
+)
+SELECT source_file, layout, regexp_matches(source_file, '{tables.WORD_FILE}') AS valid,
+       CASE WHEN regexp_matches(source_file, '{tables.WORD_FILE}')
+            THEN CAST(regexp_extract(source_file, '{tables.WORD_FILE}', 1) AS INTEGER) END AS dataset,
+       CASE WHEN regexp_matches(source_file, '{tables.WORD_FILE}')
+            THEN regexp_extract(source_file, '{tables.WORD_FILE}', 2) END AS split,
+       CASE WHEN regexp_matches(source_file, '{tables.WORD_FILE}')
+            THEN CAST(regexp_extract(source_file, '{tables.WORD_FILE}', 3) AS INTEGER) END AS w,
+       CASE WHEN regexp_matches(source_file, '{tables.WORD_FILE}')
+            THEN CAST(regexp_extract(source_file, '{tables.WORD_FILE}', 4) AS INTEGER) END AS nb,
+       CASE WHEN regexp_matches(source_file, '{tables.WORD_FILE}')
+            THEN CAST(regexp_extract(source_file, '{tables.WORD_FILE}', 5) AS INTEGER) END AS a,
+       rows, series
+FROM f
+"""
+
+TOKENIZE_SENTENCES_SQL = _TOKENS
+
+WORDS_TO_SENTENCE_SQL = f"""
+SELECT source_file, row_idx,
+       CASE WHEN {" OR ".join(f"{c} IS NOT NULL" for c in tables.GRID_COLS)}
+            THEN concat_ws(' ', {", ".join(tables.GRID_COLS)}) END AS sentence
+FROM sax_word_grid
+"""
+
+VOCABULARY_FILTER_SQL = _KEPT
+
+WORD_START_POSITIONS_SQL = f"""
+SELECT t.source_file, t.row_idx, t.pos, CAST(t.pos AS BIGINT) * f.w AS start_pos,
+       CAST(t.pos AS BIGINT) * f.w + f.w - 1 AS end_pos
+FROM ({_TOKENS}) t
+JOIN (SELECT DISTINCT source_file, CAST(regexp_extract(source_file, '{tables.WORD_FILE}', 3) AS INTEGER) AS w
+      FROM sax_sentences WHERE regexp_matches(source_file, '{tables.WORD_FILE}')) f USING (source_file)
+"""
+
+BAG_OF_PATTERNS_SQL = _BAGS
+
+WORD_IDF_SQL = _IDF
+
+TFIDF_VECTORS_SQL = _TFIDF
+
+TFIDF_TRAIN_IDF_SQL = f"""
+WITH b AS ({_BAGS}), n AS ({_N}), i AS ({_IDF}),
+test AS (
+  SELECT b.*, b.tf * (ln((1 + n.n) / (1 + COALESCE(i.df, 0))) + 1) AS r
+  FROM b
+  JOIN n ON n.split = 'train' AND n.dataset = b.dataset AND n.w = b.w AND n.nb = b.nb AND n.a = b.a
+  LEFT JOIN i ON i.split = 'train' AND i.dataset = b.dataset AND i.w = b.w AND i.nb = b.nb AND i.a = b.a
+             AND i.word = b.word
+  WHERE b.split = 'test'
+)
+SELECT * FROM ({_TFIDF}) WHERE split = 'train'
+UNION ALL
+SELECT dataset, split, w, nb, a, row_idx, word, tf,
+       r / sqrt(sum(r * r) OVER (PARTITION BY dataset, split, w, nb, a, row_idx)) AS weight
+FROM test
+"""
+
+HASHED_BAGS_SQL = f"""
+WITH h AS (
+  SELECT dataset, split, w, nb, a, row_idx,
+         CAST('0x' || substr(md5(word), 1, 8) AS UBIGINT) AS hv
+  FROM ({_KEPT})
+), s AS (
+  SELECT dataset, split, w, nb, a, row_idx, CAST(hv % 1048576 AS INTEGER) AS bucket,
+         CAST(sum(CASE WHEN hv < 2147483648 THEN 1 ELSE -1 END) AS DOUBLE) AS v
+  FROM h GROUP BY ALL HAVING sum(CASE WHEN hv < 2147483648 THEN 1 ELSE -1 END) <> 0
+)
+SELECT dataset, split, w, nb, a, row_idx, bucket,
+       v / sqrt(sum(v * v) OVER (PARTITION BY dataset, split, w, nb, a, row_idx)) AS value
+FROM s
+"""
+
+PRUNE_BY_DOC_FREQ_SQL = f"""
+SELECT b.dataset, b.split, b.w, b.nb, b.a, b.row_idx, b.word, b.tf
+FROM ({_BAGS}) b
+WHERE EXISTS (SELECT 1 FROM ({_IDF}) i
+              WHERE i.split = 'train' AND i.dataset = b.dataset AND i.w = b.w AND i.nb = b.nb AND i.a = b.a
+                AND i.word = b.word AND i.df >= {MIN_DF} AND i.df / i.n <= {MAX_DF_FRACTION})
+"""
+
+WORD_BIGRAMS_SQL = f"""
+WITH k AS (SELECT *, lead(word) OVER (PARTITION BY dataset, split, w, nb, a, row_idx ORDER BY pos) AS nxt
+           FROM ({_KEPT}))
+SELECT dataset, split, w, nb, a, row_idx, word || ' ' || nxt AS bigram, count(*) AS tf
+FROM k WHERE nxt IS NOT NULL GROUP BY ALL
+"""
+
+WORD_VECTORS_SQL = f"""
+SELECT DISTINCT word,
+       list_transform(string_split(word, ''),
+                      lambda c: CAST([{", ".join(str(v) for v in level_values(5))}] AS DOUBLE[])[ascii(c) - 64])
+         AS vector
+FROM ({_KEPT}) WHERE nb = 5 AND a = 5
+"""
+
+COMMON_MOTIFS_SQL = f"""
+WITH c AS (
+  SELECT b.dataset, b.w, b.nb, b.a, l.label, b.word, count(*) AS series_count
+  FROM ({_BAGS}) b JOIN ({tables.CLEAN_LABELS_SQL}) l
+    ON l.split = 'train' AND l.dataset = b.dataset AND l.row_idx = b.row_idx
+  WHERE b.split = 'train'
+  GROUP BY ALL
+)
+SELECT dataset, w, nb, a, label, CAST(rank AS INTEGER) AS rank, word, series_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, w, nb, a, label ORDER BY series_count DESC, word) AS rank
+  FROM c) WHERE rank <= {TOP_MOTIFS}
+"""
+
+MINDIST_PAIRS_SQL = f"""
+WITH v AS (SELECT DISTINCT word FROM ({_KEPT}) WHERE nb = 5 AND a = 5),
+c AS (SELECT {cut_points(5)} AS cuts),
+p AS (
+  SELECT v1.word AS word1, v2.word AS word2,
+         sqrt(list_sum(list_transform(range(1, 6), lambda k:
+           CASE WHEN abs(ascii(substr(v1.word, k, 1)) - ascii(substr(v2.word, k, 1))) <= 1 THEN 0.0
+                ELSE power(c.cuts[greatest(ascii(substr(v1.word, k, 1)), ascii(substr(v2.word, k, 1))) - 65]
+                     - c.cuts[least(ascii(substr(v1.word, k, 1)), ascii(substr(v2.word, k, 1))) - 64], 2) END)))
+           AS mindist
+  FROM v v1 JOIN v v2 ON v1.word < v2.word CROSS JOIN c
+)
+SELECT * FROM p WHERE mindist <= {MINDIST_RADIUS}
+"""
