@@ -226,3 +226,61 @@ def series_euclid_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
 def series_dtw_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest training series by banded dynamic time warping (band 10)."""
     return _dense_classify(spark, sf_dir, "dtw")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): brute force over every pair, for the tests
+# ---------------------------------------------------------------------------
+
+def _pairs_sql(labelled_only: bool) -> str:
+    shipped = f"w = {SHIPPED.window} AND nb = {SHIPPED.nbins} AND a = {SHIPPED.size}"
+    cand_filter = (f"JOIN ({tables.CLEAN_LABELS_SQL}) l ON l.split = 'train' AND l.dataset = r.dataset "
+                   "AND l.row_idx = r.row_idx" if labelled_only else "")
+    return f"""
+WITH rows AS (SELECT DISTINCT dataset, split, row_idx FROM ({tables.WORD_FILE_ROWS_SQL}) WHERE {shipped}),
+paired AS (SELECT dataset FROM rows GROUP BY dataset HAVING count(DISTINCT split) = 2),
+v AS (SELECT * FROM ({W.TFIDF_VECTORS_SQL}) WHERE {shipped}),
+norms AS (SELECT DISTINCT dataset, split, row_idx FROM v),
+q AS (SELECT r.dataset, r.row_idx, CASE WHEN n.row_idx IS NULL THEN 0.0 ELSE 1.0 END AS qn
+      FROM rows r JOIN paired USING (dataset)
+      LEFT JOIN norms n ON n.dataset = r.dataset AND n.split = r.split AND n.row_idx = r.row_idx
+      WHERE r.split = 'test'),
+c AS (SELECT r.dataset, r.row_idx, CASE WHEN n.row_idx IS NULL THEN 0.0 ELSE 1.0 END AS cn
+      FROM rows r JOIN paired USING (dataset) {cand_filter}
+      LEFT JOIN norms n ON n.dataset = r.dataset AND n.split = r.split AND n.row_idx = r.row_idx
+      WHERE r.split = 'train'),
+dots AS (SELECT a.dataset, a.row_idx AS qi, b.row_idx AS ci, sum(a.weight * b.weight) AS dot
+         FROM v a JOIN v b ON a.dataset = b.dataset AND a.word = b.word AND a.split = 'test' AND b.split = 'train'
+         GROUP BY ALL),
+pairs AS (SELECT q.dataset, q.row_idx AS query_row_idx, c.row_idx AS neighbor_row_idx,
+                 q.qn + c.cn - 2 * COALESCE(d.dot, 0.0) AS d2
+          FROM q JOIN c USING (dataset)
+          LEFT JOIN dots d ON d.dataset = q.dataset AND d.qi = q.row_idx AND d.ci = c.row_idx)
+SELECT *, sqrt(greatest(0.0, d2)) AS distance,
+       row_number() OVER (PARTITION BY dataset, query_row_idx ORDER BY round(d2, 9), neighbor_row_idx) AS rank
+FROM pairs
+"""
+
+
+KNN_NEIGHBORS_SQL = f"""
+SELECT dataset, query_row_idx, neighbor_row_idx, distance, CAST(rank AS INTEGER) AS rank
+FROM ({_pairs_sql(False)}) WHERE rank <= {LIST_K}
+"""
+
+CLASSIFY_DATASETS_SQL = f"""
+SELECT p.dataset, p.query_row_idx AS row_idx, p.neighbor_row_idx, p.distance, l.label AS prediction
+FROM ({_pairs_sql(True)}) p
+JOIN ({tables.CLEAN_LABELS_SQL}) l ON l.split = 'train' AND l.dataset = p.dataset AND l.row_idx = p.neighbor_row_idx
+WHERE p.rank = 1
+"""
+
+KNN_CLASSIFY_SQL = f"""
+WITH n AS (
+  SELECT p.dataset, p.query_row_idx, l.label
+  FROM ({_pairs_sql(True)}) p
+  JOIN ({tables.CLEAN_LABELS_SQL}) l ON l.split = 'train' AND l.dataset = p.dataset AND l.row_idx = p.neighbor_row_idx
+  WHERE p.rank <= {VOTE_K}
+), v AS (SELECT dataset, query_row_idx, label, count(*) AS votes FROM n GROUP BY ALL)
+SELECT dataset, query_row_idx AS row_idx, label AS prediction, CAST(votes AS INTEGER) AS votes
+FROM v QUALIFY row_number() OVER (PARTITION BY dataset, query_row_idx ORDER BY votes DESC, label) = 1
+"""

@@ -244,3 +244,74 @@ def device_condition_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("query_id").alias("device_id"), F.col("neighbor_id").alias("neighbor_device_id"),
         "distance", "prediction",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests
+# ---------------------------------------------------------------------------
+
+_DISTINCT = "SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1"
+
+SERIES_FROM_READINGS_SQL = f"""
+SELECT device_id, channel, count(*) AS n_points, min(ts) AS first_ts, max(ts) AS last_ts,
+       list(value ORDER BY ts, reading_id) AS "values"
+FROM ({_DISTINCT}) GROUP BY device_id, channel
+"""
+
+DROP_NULL_CHANNELS_SQL = f"""
+SELECT device_id, channel, count(*) AS n_points FROM ({_DISTINCT})
+GROUP BY device_id, channel HAVING count(*) FILTER (WHERE value IS NULL OR isnan(value)) = 0
+"""
+
+DROP_NULL_STEPS_SQL = f"""
+WITH r AS ({_DISTINCT}),
+c AS (SELECT device_id, CAST(count(DISTINCT channel) AS INTEGER) AS n_channels FROM r GROUP BY device_id)
+SELECT r.device_id, r.ts, any_value(c.n_channels) AS n_channels
+FROM r JOIN c USING (device_id)
+GROUP BY r.device_id, r.ts
+HAVING count(DISTINCT r.channel) = any_value(c.n_channels)
+   AND count(*) FILTER (WHERE r.value IS NULL OR isnan(r.value)) = 0
+"""
+
+FORWARD_FILL_READINGS_SQL = f"""
+SELECT reading_id, device_id, channel, ts,
+       last_value(CASE WHEN value IS NOT NULL AND NOT isnan(value) THEN value END IGNORE NULLS)
+         OVER (PARTITION BY device_id, channel ORDER BY ts, reading_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+       (value IS NULL OR isnan(value)) AND
+       last_value(CASE WHEN value IS NOT NULL AND NOT isnan(value) THEN value END IGNORE NULLS)
+         OVER (PARTITION BY device_id, channel ORDER BY ts, reading_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NOT NULL AS filled
+FROM ({_DISTINCT})
+"""
+
+_STEPS = f"""
+WITH t AS (SELECT device_id, channel, ts, count(*) AS n FROM ({_DISTINCT}) GROUP BY ALL),
+d AS (SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY device_id, channel ORDER BY ts)) AS diff FROM t),
+b AS (SELECT device_id, channel, quantile_disc(diff, 0.5) AS base FROM d WHERE diff IS NOT NULL GROUP BY ALL)
+SELECT d.*, COALESCE(d.diff > {GAP_FACTOR} * b.base, false) AS gap
+FROM d LEFT JOIN b USING (device_id, channel)
+"""
+
+SEGMENT_ON_GAPS_SQL = f"""
+WITH g AS (SELECT *, sum(CAST(gap AS INTEGER)) OVER (PARTITION BY device_id, channel ORDER BY ts
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment
+           FROM ({_STEPS}))
+SELECT device_id, channel, CAST(segment AS INTEGER) AS segment, min(ts) AS start_ts, max(ts) AS end_ts,
+       CAST(sum(n) AS BIGINT) AS n_points
+FROM g GROUP BY ALL
+"""
+
+READING_QUALITY_REPORT_SQL = f"""
+WITH raw AS (SELECT device_id, channel, count(*) AS rows FROM readings GROUP BY ALL),
+r AS (SELECT device_id, channel, count(*) AS readings,
+             count(*) FILTER (WHERE value IS NULL) AS nulls, count(*) FILTER (WHERE isnan(value)) AS nans,
+             count(*) FILTER (WHERE isinf(value)) AS infinities,
+             count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > {LATE_MINUTES * 60 * 1_000_000}) AS late,
+             min(ts) AS first_ts, max(ts) AS last_ts
+      FROM ({_DISTINCT}) GROUP BY ALL),
+g AS (SELECT device_id, channel, count(*) FILTER (WHERE gap) AS gaps FROM ({_STEPS}) GROUP BY ALL)
+SELECT device_id, channel, rows, readings, rows - readings AS repeats, nulls, nans, infinities, late,
+       COALESCE(gaps, 0) AS gaps, first_ts, last_ts
+FROM raw JOIN r USING (device_id, channel) LEFT JOIN g USING (device_id, channel)
+"""
