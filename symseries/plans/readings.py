@@ -15,6 +15,7 @@ from ..config import SaxConfig
 from ..functions import sax
 from ..operators import features as feat
 from ..operators import neighbors, ordered
+from ..session import cut_lineage
 from ..sources import tables
 
 CHANNEL = ["device_id", "channel"]
@@ -222,14 +223,15 @@ def device_condition_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     r = distinct_readings(spark, sf_dir)
     words, summary = multichannel_words(r)
+    words, summary = cut_lineage(words), cut_lineage(summary)
     devices = tables.read(spark, sf_dir, "devices").select("device_id", "model", "condition")
     docs = summary.select("device_id").join(devices, "device_id", "inner").withColumn("_all", F.lit(1))
     terms = words.select("device_id", F.concat_ws(":", "channel", "word").alias("term"))
     bags = feat.bag_of_words(terms, ["device_id"], "term").withColumn("_all", F.lit(1))
-    counts = feat.document_counts(docs, ["_all"])
+    counts = feat.document_counts(summary.select("device_id").withColumn("_all", F.lit(1)), ["_all"])
     idf = feat.word_idf(bags, counts, ["_all"], "term")
-    vecs = feat.tfidf(bags, idf, ["_all"], ["device_id"], "term").join(devices.select("device_id", "model"),
-                                                                          "device_id")
+    vecs = cut_lineage(feat.tfidf(bags, idf, ["_all"], ["device_id"], "term").join(
+        devices.select("device_id", "model"), "device_id"))
     labelled = docs.where(F.col("condition").isNotNull())
     unlabelled = docs.where(F.col("condition").isNull())
     nn = neighbors.knn_sparse(

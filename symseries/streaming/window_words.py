@@ -135,10 +135,10 @@ def build_training_bags(spark: SparkSession, sf_dir: str, path: str) -> DataFram
     r = R.distinct_readings(spark, sf_dir)
     words, summary = R.multichannel_words(r)
     devices = tables.read(spark, sf_dir, "devices").select("device_id", "model", "condition")
-    docs = summary.select("device_id").join(devices, "device_id").withColumn("_all", F.lit(1))
     terms = words.select("device_id", F.concat_ws(":", "channel", "word").alias("term"))
     bags = feat.bag_of_words(terms, ["device_id"], "term").withColumn("_all", F.lit(1))
-    idf = feat.word_idf(bags, feat.document_counts(docs, ["_all"]), ["_all"], "term")
+    all_docs = summary.select("device_id").withColumn("_all", F.lit(1))
+    idf = feat.word_idf(bags, feat.document_counts(all_docs, ["_all"]), ["_all"], "term")
     vecs = feat.tfidf(bags, idf, ["_all"], ["device_id"], "term")
     labelled = vecs.join(devices.where(F.col("condition").isNotNull()), "device_id")
     labelled.select("model", "device_id", "condition", "term", "weight").write.mode("overwrite") \
