@@ -32,6 +32,16 @@ def distinct_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read(spark, sf_dir, "readings").dropDuplicates(["reading_id"])
 
 
+def shared_readings(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct readings projected to ``columns`` and checkpointed once.
+
+    Jobs whose plans branch over the readings several times read this
+    checkpoint instead of repeating the scan and the de-duplication shuffle
+    in every branch.
+    """
+    return cut_lineage(distinct_readings(spark, sf_dir).select(*columns))
+
+
 def _bucket() -> F.Column:
     return ordered.time_bucket(F.col("ts"))
 
@@ -88,7 +98,7 @@ def drop_null_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forward_fill_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading with its value, or the latest earlier usable value of its channel when missing."""
-    r = distinct_readings(spark, sf_dir)
+    r = shared_readings(spark, sf_dir, ["reading_id", *CHANNEL, "ts", "value"])
     usable = ~_missing(F.col("value"))
     filled = ordered.forward_fill(r, CHANNEL, ["ts", "reading_id"], "value", usable, _bucket(), "_fv")
     return filled.select(
@@ -121,7 +131,8 @@ def channel_steps(r: DataFrame) -> DataFrame:
 
 def segment_on_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gapless segments of every device channel, cut where readings stop for over 5 base steps."""
-    steps = channel_steps(distinct_readings(spark, sf_dir)).withColumn("_g", F.col("gap").cast("long"))
+    steps = channel_steps(shared_readings(spark, sf_dir, ["reading_id", *CHANNEL, "ts"]))
+    steps = steps.withColumn("_g", F.col("gap").cast("long"))
     seg = ordered.running_sum(steps, CHANNEL, ["ts"], "_g", _bucket(), "segment")
     return seg.groupBy(*CHANNEL, "segment").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("n").cast("long").alias("n_points")
@@ -132,7 +143,7 @@ def reading_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device channel: repeats, missing and non-finite values, late arrivals and gaps."""
     raw = tables.read(spark, sf_dir, "readings")
     rows = raw.groupBy(*CHANNEL).agg(F.count(F.lit(1)).alias("rows"))
-    r = raw.dropDuplicates(["reading_id"])
+    r = cut_lineage(raw.dropDuplicates(["reading_id"]))
     v = F.col("value")
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(LATE_MINUTES * 60 * 1_000_000)
     stats = r.groupBy(*CHANNEL).agg(
@@ -172,7 +183,7 @@ def window_words(points: DataFrame, keys: list[str], cfg: SaxConfig = SENSOR_CFG
 
 def points_to_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading with the index and word of its window of sixteen readings."""
-    r = distinct_readings(spark, sf_dir)
+    r = shared_readings(spark, sf_dir, ["reading_id", *CHANNEL, "ts", "value"])
     pos = ordered.row_positions(r, CHANNEL, ["ts", "reading_id"], _bucket())
     words = window_words(pos, CHANNEL)
     return pos.withColumn("word_idx", F.floor(F.col("pos") / SENSOR_CFG.window).cast("long")).join(
@@ -205,7 +216,7 @@ def multichannel_words(r: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def sax_multichannel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device: words of each channel on aligned steps, concatenated in channel-name order."""
-    words, summary = multichannel_words(distinct_readings(spark, sf_dir))
+    words, summary = multichannel_words(shared_readings(spark, sf_dir, ["reading_id", *CHANNEL, "ts", "value"]))
     per_dev = words.groupBy("device_id").agg(
         F.array_sort(F.collect_list(F.struct("channel", "word_idx", "word"))).alias("_w")
     )
@@ -221,7 +232,7 @@ def device_condition_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     Terms are ``channel:word`` from the aligned multichannel words; TF-IDF is
     fitted over all devices with readings.
     """
-    r = distinct_readings(spark, sf_dir)
+    r = shared_readings(spark, sf_dir, ["reading_id", *CHANNEL, "ts", "value"])
     words, summary = multichannel_words(r)
     words, summary = cut_lineage(words), cut_lineage(summary)
     devices = tables.read(spark, sf_dir, "devices").select("device_id", "model", "condition")

@@ -132,7 +132,7 @@ def build_training_bags(spark: SparkSession, sf_dir: str, path: str) -> DataFram
 
     Rerunning this job refreshes the table the stream reads on every batch.
     """
-    r = R.distinct_readings(spark, sf_dir)
+    r = R.shared_readings(spark, sf_dir, ["reading_id", "device_id", "channel", "ts", "value"])
     words, summary = R.multichannel_words(r)
     devices = tables.read(spark, sf_dir, "devices").select("device_id", "model", "condition")
     terms = words.select("device_id", F.concat_ws(":", "channel", "word").alias("term"))
