@@ -25,6 +25,10 @@ VOTE_K = 5
 GRAPH_K = 5
 #: Sakoe-Chiba band of the dynamic time warping distance.
 DTW_BAND = 10
+#: (w, nb, a) of the shipped setting as written in stored file names.
+SHIPPED_SETTING = (SHIPPED.window, SHIPPED.nbins, SHIPPED.size)
+
+
 def shipped_file() -> F.Column:
     """Word files written at the shipped setting."""
     return (F.col("w") == SHIPPED.window) & (F.col("nb") == SHIPPED.nbins) & (F.col("a") == SHIPPED.size)
@@ -41,7 +45,7 @@ def shipped_files(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFram
     ``ids``: ``dataset, split, row_idx`` for every distinct row id (wordless
     included); ``vectors``: ``dataset, split, row_idx, word, weight``, per-split IDF.
     """
-    rows = W.word_file_rows(spark, sf_dir).where(shipped_file())
+    rows = W.word_file_rows(spark, sf_dir, SHIPPED_SETTING).where(shipped_file())
     ids = rows.select("dataset", "split", "row_idx").distinct()
     ids = ids.join(_paired_datasets(ids), "dataset", "left_semi")
     kept = feat.kept_tokens(rows)
@@ -115,7 +119,7 @@ def knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classify_train_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest labelled neighbour when test vectors reuse the training IDF."""
-    rows = W.word_file_rows(spark, sf_dir).where(shipped_file())
+    rows = W.word_file_rows(spark, sf_dir, SHIPPED_SETTING).where(shipped_file())
     ids = rows.select("dataset", "split", "row_idx").distinct()
     ids = ids.join(_paired_datasets(ids), "dataset", "left_semi")
     vecs = W.tfidf_train_idf(spark, sf_dir).where(shipped_file()).select("dataset", "split", "row_idx", "word", "weight")
@@ -125,7 +129,7 @@ def classify_train_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def knn_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five nearest other series of every stored training series within its file."""
-    rows = W.word_file_rows(spark, sf_dir).where(shipped_file() & (F.col("split") == "train"))
+    rows = W.word_file_rows(spark, sf_dir, SHIPPED_SETTING).where(shipped_file() & (F.col("split") == "train"))
     ids = rows.select("dataset", "row_idx").distinct()
     kept = feat.kept_tokens(rows)
     bags = feat.bag_of_words(kept, feat.DOC_KEY)
@@ -143,7 +147,7 @@ def knn_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hashed_knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest labelled training series by signed hashed features (every pair compared)."""
-    rows = W.word_file_rows(spark, sf_dir).where(shipped_file())
+    rows = W.word_file_rows(spark, sf_dir, SHIPPED_SETTING).where(shipped_file())
     ids = rows.select("dataset", "split", "row_idx").distinct()
     ids = ids.join(_paired_datasets(ids), "dataset", "left_semi")
     hashed = feat.hashed_bag(feat.kept_tokens(rows), feat.DOC_KEY).select(

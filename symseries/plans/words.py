@@ -27,9 +27,18 @@ TOP_MOTIFS = 5
 MINDIST_RADIUS = 1.0
 
 
-def word_file_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows of valid stored sentence files with their file key."""
-    return tables.word_files(tables.read(spark, sf_dir, "sax_sentences"))
+def word_file_rows(spark: SparkSession, sf_dir: str, setting: tuple[int, int, int] | None = None) -> DataFrame:
+    """Rows of valid stored sentence files with their file key.
+
+    With ``setting = (w, nb, a)`` only files of that setting are read; the
+    name suffix is a plain string predicate, so it reaches the Parquet scan
+    as a pushed filter before the name is parsed.
+    """
+    df = tables.read(spark, sf_dir, "sax_sentences")
+    if setting is not None:
+        w, nb, a = setting
+        df = df.where(F.col("source_file").endswith(f"_sax_w{w}_nb{nb}_v{a}.csv"))
+    return tables.word_files(df)
 
 
 def scan_dataset_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
