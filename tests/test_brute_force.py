@@ -157,3 +157,67 @@ def test_dataset_profile(spark, sf001):
         assert r.rows == raw_rows[(d, s)] and r.series == len(keys)
         assert r.min_length == min(len(series[k]) for k in keys)
         assert r.labeled == sum(1 for k in keys if k in labels)
+
+
+def _dtw(x, y, band):
+    n, m = len(x), len(y)
+    D = np.full((n, m), np.inf)
+    for i in range(n):
+        for j in range(max(0, i - band), min(m, i + band + 1)):
+            cost = (x[i] - y[j]) ** 2
+            if i == 0 and j == 0:
+                D[i, j] = cost
+                continue
+            best = min(D[i - 1, j] if i else np.inf, D[i, j - 1] if j else np.inf,
+                       D[i - 1, j - 1] if i and j else np.inf)
+            D[i, j] = cost + best
+    return D[n - 1, m - 1]
+
+
+def test_series_dtw_knn(spark, sf0001):
+    got = {(r.dataset, r.row_idx): (r.neighbor_row_idx, round(r.distance, 6))
+           for r in knn.series_dtw_knn(spark, sf0001).collect()}
+    series = {k: v for k, v in canonical(sf0001).items() if len(v) > 0 and np.isfinite(v).all()}
+    datasets = {d for (d, s, _) in series if s == "test"} & {d for (d, s, _) in series if s == "train"}
+    expect = {}
+    for (d, s, q), x in series.items():
+        if s != "test" or d not in datasets:
+            continue
+        best = None
+        for (d2, s2, c), y in sorted(series.items()):
+            if d2 != d or s2 != "train" or abs(len(x) - len(y)) > 10:
+                continue
+            v = _dtw(x, y, 10)
+            if best is None or round(v, 9) < round(best[1], 9):
+                best = (c, v)
+        if best is not None:
+            expect[(d, q)] = (best[0], round(math.sqrt(best[1]), 6))
+    assert got == expect
+
+
+def test_label_audit(spark, sf001):
+    import re
+
+    import pyarrow.parquet as pq
+
+    audit = encoding.label_audit(spark, sf001).toPandas().set_index("source_file")
+    series = canonical(sf001)
+    lab = pq.read_table(f"{sf001}/series_labels.parquet").to_pylist()
+    per = {}
+    for r in lab:
+        m = re.match(LABELS, r["source_file"])
+        if m:
+            per.setdefault((int(m.group(1)), m.group(2)), []).append((r["row_idx"], r["label"]))
+    for (d, s) in {(k[0], k[1]) for k in series}:
+        lines = per.get((d, s), [])
+        ids = {k[2] for k in series if k[0] == d and k[1] == s}
+        by_row = {}
+        for rid, v in lines:
+            by_row.setdefault(rid, []).append(v)
+        nonnull = {rid: {v for v in vs if v is not None} for rid, vs in by_row.items()}
+        row = audit.loc[f"dataset{d}/{s}_labels.csv"]
+        assert row.lines == len(lines) and row.distinct_rows == len(by_row)
+        assert row.null_labels == sum(1 for v in nonnull.values() if not v)
+        assert row.conflicting == sum(1 for v in nonnull.values() if len(v) > 1)
+        assert row.orphans == sum(1 for rid in by_row if rid not in ids)
+        assert row.unlabeled == sum(1 for rid in ids if not nonnull.get(rid))
