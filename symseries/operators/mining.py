@@ -18,7 +18,9 @@ def mindist_pairs(words: DataFrame, alphabet: str, cuts: list[float], nbins: int
     size = len(alphabet)
     cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
     r2 = radius * radius
-    level = lambda col, k: F.instr(F.lit(alphabet), F.substring(col, k, 1)) - 1
+    def level(col, k):
+        return F.instr(F.lit(alphabet), F.substring(col, k, 1)) - 1
+
     cand = words.select(F.col("word").alias("word1"), F.lit("").alias("_prefix"), F.lit(0.0).alias("_acc"))
     for k in range(1, nbins + 1):
         step = cand.select("*", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_l"))

@@ -233,7 +233,7 @@ def encoded_sentences(series: DataFrame, cfg: SaxConfig = SHIPPED) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Independent SQL (DuckDB) stating what each job returns; the tests compare
 # ---------------------------------------------------------------------------
 
 def _windows_sql(window: int, stride: int, accepted_only: bool) -> str:

@@ -233,7 +233,7 @@ def series_dtw_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): brute force over every pair, for the tests
+# Independent SQL (DuckDB), brute force over every pair; the tests compare
 # ---------------------------------------------------------------------------
 
 def _pairs_sql(labelled_only: bool) -> str:

@@ -260,7 +260,7 @@ def device_condition_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Independent SQL (DuckDB) stating what each job returns; the tests compare
 # ---------------------------------------------------------------------------
 
 _DISTINCT = "SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1"

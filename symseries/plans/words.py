@@ -213,7 +213,7 @@ def mindist_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# Independent SQL (DuckDB) stating what each job returns; the tests compare
 # ---------------------------------------------------------------------------
 
 _TOKENS = r"""

@@ -206,8 +206,8 @@ def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names), used
-# by the tests to check the Spark jobs independently.
+# Independent SQL (DuckDB, tables registered as views under their names) that the
+# tests compare the Spark jobs with.
 # ---------------------------------------------------------------------------
 
 #: Canonical series: one ordered array per distinct (dataset, split, row_idx).

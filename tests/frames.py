@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result."""
+"""Helpers to compare a Spark result with the result of independent DuckDB SQL."""
 
 import math
 import os

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain pandas / NumPy versions."""
+"""Queries without checking SQL, compared with plain pandas / NumPy versions."""
 
 import math
 import string

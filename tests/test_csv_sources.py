@@ -1,8 +1,6 @@
 import os
 import tempfile
 
-import numpy as np
-import pandas as pd
 
 from symseries.sources import csv as C
 from symseries.sources import tables

@@ -76,7 +76,7 @@ def test_window_count_law(spark, values, w, s):
     assert n == expect
 
 
-def _paa_reference(x, nbins):
+def _paa_by_repeating(x, nbins):
     """PAA by repeating each point N times and averaging blocks of W (after z-normalization)."""
     x = np.asarray(x, dtype=float)
     w = len(x)
@@ -97,7 +97,7 @@ def test_paa_equals_repeat_and_average(spark, values, nbins):
     cfg = SaxConfig.of(w, nbins, 5)
     word = df.select(sax.window_word("values", w, nbins, cfg.cuts, cfg.alphabet).alias("w")).first().w
     assert len(got) == nbins and len(word) == nbins
-    assert got == pytest.approx(list(_paa_reference(values, nbins)), abs=1e-6)
+    assert got == pytest.approx(list(_paa_by_repeating(values, nbins)), abs=1e-6)
 
 
 def test_overlap_weights_sum():

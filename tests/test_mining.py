@@ -2,7 +2,6 @@ import itertools
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from symseries.plans import mining
 from symseries.plans import words as W
