@@ -123,3 +123,32 @@ def test_ingest_stream_survives_restart(spark):
     assert set(clean["reading_id"]) == expect
     q = ingest.read_output(spark, out, "quarantine").toPandas()
     assert set(q["reason"]) <= {"null", "nan", "infinite"}
+
+
+def test_window_word_stream_resumes_without_loss_or_repeats(spark):
+    from symseries.streaming import window_words
+
+    from .test_sensor_words import sax_word
+
+    rows = _made_up_readings(n=600, seed=4)
+    base = tempfile.mkdtemp(prefix="words-stream-test-")
+    src = os.path.join(base, "src")
+    os.makedirs(src)
+    pdf = pd.DataFrame(rows, columns=["reading_id", "device_id", "channel", "ts", "value", "received_at"])
+    pdf.iloc[:330].to_parquet(os.path.join(src, "readings1.parquet"), index=False, coerce_timestamps="us")
+    out, ckpt = os.path.join(base, "words"), os.path.join(base, "ckpt")
+    window_words.start_window_words(spark, src, out, ckpt).awaitTermination()
+    # More readings arrive (with repeats of earlier ones) after a stop; the stream resumes.
+    pdf.iloc[300:].to_parquet(os.path.join(src, "readings2.parquet"), index=False, coerce_timestamps="us")
+    window_words.start_window_words(spark, src, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).toPandas()
+    assert not got.duplicated(["device_id", "channel", "word_idx"]).any()
+    clean = pdf.drop_duplicates("reading_id")
+    clean = clean[((clean["received_at"] - clean["ts"]) <= pd.Timedelta(minutes=10))
+                  & np.isfinite(clean["value"].astype(float))]
+    expect = {}
+    for (dev, ch), g in clean.sort_values(["ts", "reading_id"]).groupby(["device_id", "channel"]):
+        v = g["value"].to_numpy(dtype=float)
+        for i in range(len(v) // 16):
+            expect[(dev, ch, i)] = sax_word(v[i * 16:(i + 1) * 16], 4, "ABCD")
+    assert {(r.device_id, r.channel, r.word_idx): r.word for r in got.itertuples()} == expect
