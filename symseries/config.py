@@ -41,15 +41,6 @@ def overlap(i: int, j: int, window: int, nbins: int) -> int:
     return max(0, min((i + 1) * nbins, (j + 1) * window) - max(i * nbins, j * window))
 
 
-def bin_weights(window: int, nbins: int) -> list[tuple[int, int, float]]:
-    """``(offset, bin, weight)`` for every positive share; each bin's weights sum to 1."""
-    out = []
-    for i in range(window):
-        for j in range(nbins):
-            ov = overlap(i, j, window, nbins)
-            if ov > 0:
-                out.append((i, j, ov / window))
-    return out
 
 
 @dataclass(frozen=True)

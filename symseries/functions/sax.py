@@ -3,12 +3,13 @@
 Everything here builds Spark ``Column`` objects; nothing runs Python per row.
 Two forms exist:
 
-* literal settings (``W``, ``N``, the alphabet known when the plan is built):
-  plain scalar expressions on array elements, which whole-stage code
-  generation compiles and common-subexpression elimination keeps cheap;
-* column-driven settings (``W``, ``N``, cuts and alphabet are columns, as in a
-  parameter sweep or when the window depends on the series length): SQL
-  higher-order functions over the window array.
+* unrolled scalar expressions on array elements (``W`` and ``N`` known when
+  the plan is built), used for the per-window z-values and PAA columns, which
+  whole-stage code generation compiles;
+* SQL higher-order functions over the window array, used for words. The
+  setting may be literals or columns (a parameter sweep, or a window that
+  depends on the series length), the expression stays small whatever ``W``
+  is, and it measured faster than the unrolled form once planning is counted.
 
 Both compute the same thing in the same floating-point order:
 
@@ -134,36 +135,9 @@ def let_sql(expr: str, var: str, body: str) -> str:
     return f"element_at(transform(array({expr}), {var} -> {body}), 1)"
 
 
-def paa_expr(win: str, w: str, n: str) -> Column:
-    """PAA array of window array column ``win`` with window/letters columns ``w``/``n``.
 
-    The mean and the sum of squares are bound once through ``aggregate``'s
-    finish function, so they are not recomputed for every element; each bin
-    only visits the offsets that overlap it.
-    """
-    win, w, n = _q(win), _q(w), _q(n)
-    z = f"(({win}[i] - s / {w}) / (sqrt(q / {w}) + {EPS}))"
-    ov = f"greatest(0, least((i + 1) * {n}, (j + 1) * {w}) - greatest(i * {n}, j * {w}))"
-    lo = f"(j * {w}) div {n}"
-    hi = f"((j + 1) * {w} + {n} - 1) div {n} - 1"
-    bins = (
-        f"transform(sequence(0, {n} - 1), j -> round(aggregate(sequence({lo}, {hi}), CAST(0 AS DOUBLE), "
-        f"(a, i) -> a + {z} * {ov}, a -> a / {w}), {PAA_DIGITS}))"
-    )
-    return F.expr(
-        f"IF(array_max({win}) = array_min({win}), array_repeat(CAST(0 AS DOUBLE), {n}), "
-        f"aggregate({win}, CAST(0 AS DOUBLE), (a, x) -> a + x, s -> "
-        f"aggregate({win}, CAST(0 AS DOUBLE), (a, x) -> a + (x - s / {w}) * (x - s / {w}), q -> {bins})))"
-    )
 
 
-def word_expr(paa: str, cuts: str, alphabet: str) -> Column:
-    """Word of a PAA array column, with cut points and alphabet as columns."""
-    paa, cuts, alphabet = _q(paa), _q(cuts), _q(alphabet)
-    return F.expr(
-        f"array_join(transform({paa}, p -> substring({alphabet}, size(filter({cuts}, c -> c < p)) + 1, 1)), '')"
-    )
-
 
 def _word_of_win(W: str, N: str, C: str, AL: str) -> str:
     """SQL for the word of a lambda-bound window array ``win`` (settings as SQL expressions)."""

@@ -8,7 +8,6 @@ setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,6 +73,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     finally:
         df.unpersist()
 
-
-def table_path(sf_dir: str, name: str) -> str:
-    return os.path.join(sf_dir, f"{name}.parquet")
