@@ -98,11 +98,14 @@ def vector() -> list[Column]:
     ]
 
 
-def moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Row count, sums and sums of products of ``VECTOR`` for each group."""
-    one_each = [F.count(F.lit(1)).cast("double").alias("n"), *(F.sum(v).alias(f"s{i}") for i, v in enumerate(VECTOR))]
-    return rows.groupBy(*keys).agg(*one_each, *(F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])).alias(f"p{i}{j}")
-                                                for i in range(len(VECTOR)) for j in range(i + 1)))
+D = range(len(VECTOR))
+SUMS = ["n", *(f"s{i}" for i in D), *(f"p{i}{j}" for i in D for j in range(i + 1))]
+
+
+def leaning(part: DataFrame, whole: DataFrame, on: str) -> DataFrame:
+    """``part`` with ``PRIOR_ROWS`` average rows of ``whole`` added to the sums of each group."""
+    average = whole.selectExpr(on, *(f"{PRIOR_ROWS} * {c} / n AS w_{c}" for c in SUMS))
+    return part.join(average, on).selectExpr(*(c for c in part.columns if c not in SUMS), *(f"{c} + w_{c} AS {c}" for c in SUMS))
 
 
 def estimates(ordinary: DataFrame) -> DataFrame:
@@ -110,25 +113,17 @@ def estimates(ordinary: DataFrame) -> DataFrame:
 
     Small groups lean on their language, and small languages on all rows.
     """
-    own = moments(ordinary, GROUP)
-    sums = [c for c in own.columns if c not in GROUP]
-
-    def leaning(part: DataFrame, whole: DataFrame, on: list[str]) -> DataFrame:
-        average = whole.select(*on, *(((F.col(c) / F.col("n")) * PRIOR_ROWS).alias(f"w_{c}") for c in sums))
-        return part.join(average, on).select(*(c for c in part.columns if c not in sums), *((F.col(c) + F.col(f"w_{c}")).alias(c) for c in sums))
-
-    by_lang = own.groupBy(GROUP[0]).agg(*(F.sum(c).alias(c) for c in sums)).withColumn("all", F.lit(0))
-    by_lang = leaning(by_lang, by_lang.groupBy("all").agg(*(F.sum(c).alias(c) for c in sums)), ["all"])
-    found = leaning(own, by_lang, GROUP[:1])
-    d = range(len(VECTOR))
-    found = found.select(*GROUP, *((F.col(f"s{i}") / F.col("n")).alias(f"m_{i}") for i in d), *(
-        (HALF_TO_ALL * (F.col(f"p{i}{j}") / F.col("n") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n") ** 2)
-         + (FLOOR[i] ** 2 if i == j else 0)).alias(f"c_{i}{j}") for i in d for j in range(i + 1)))
-    for j in d:
-        taken = sum((F.col(f"l_{j}{k}") ** 2 for k in range(j)), F.lit(0.0))
-        found = found.withColumn(f"l_{j}{j}", F.sqrt(F.greatest(F.col(f"c_{j}{j}") - taken, F.lit(FLOOR[j] ** 2 / 4))))
-        found = found.withColumns({f"l_{i}{j}": (F.col(f"c_{i}{j}") - sum((F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}") for k in range(j)), F.lit(0.0)))
-                                   / F.col(f"l_{j}{j}") for i in d if i > j})
+    terms = ["1D", *VECTOR, *(f"{VECTOR[i]} * {VECTOR[j]}" for i in D for j in range(i + 1))]
+    own = ordinary.groupBy(*GROUP).agg(*(F.expr(f"sum({t}) AS {c}") for c, t in zip(SUMS, terms)))
+    totals = [F.expr(f"sum({c}) AS {c}") for c in SUMS]
+    by_lang = own.groupBy(GROUP[0]).agg(*totals).withColumn("all", F.lit(0))
+    by_lang = leaning(by_lang, by_lang.groupBy("all").agg(*totals), "all")
+    found = leaning(own, by_lang, GROUP[0]).selectExpr(
+        *GROUP, *(f"s{i} / n AS m_{i}" for i in D),
+        *(f"{HALF_TO_ALL} * (p{i}{j} / n - s{i} * s{j} / n / n) + {FLOOR[i] ** 2 if i == j else 0} AS c_{i}{j}" for i in D for j in range(i + 1)))
+    for j in D:
+        found = found.selectExpr("*", f"sqrt(greatest(c_{j}{j} {' '.join(f'- l_{j}{k} * l_{j}{k}' for k in range(j))}, {FLOOR[j] ** 2 / 4})) AS l_{j}{j}")
+        found = found.selectExpr("*", *(f"(c_{i}{j} {' '.join(f'- l_{i}{k} * l_{j}{k}' for k in range(j))}) / l_{j}{j} AS l_{i}{j}" for i in D if i > j))
     return found.select(*GROUP, *(c for c in found.columns if c[:2] in ("m_", "l_")))
 
 
@@ -136,21 +131,19 @@ def distances(rows: DataFrame, found: DataFrame) -> DataFrame:
     """``rows`` with their squared Mahalanobis distance ``far`` from the estimate of their group (null without one)."""
     out = rows.join(found, GROUP, "left")
     for i, v in enumerate(VECTOR):
-        rest = F.col(v) - F.col(f"m_{i}") - sum((F.col(f"l_{i}{k}") * F.col(f"z_{k}") for k in range(i)), F.lit(0.0))
-        out = out.withColumn(f"z_{i}", rest / F.col(f"l_{i}{i}"))
-    return out.select(*rows.columns, sum((F.col(f"z_{i}") ** 2 for i in range(len(VECTOR))), F.lit(0.0)).alias("far"))
+        out = out.selectExpr("*", f"({v} - m_{i} {' '.join(f'- l_{i}{k} * z_{k}' for k in range(i))}) / l_{i}{i} AS z_{i}")
+    return out.selectExpr(*rows.columns, " + ".join(f"z_{i} * z_{i}" for i in D) + " AS far")
 
 
 def ordinary_documents(rows: DataFrame, steps: int = 4) -> DataFrame:
     """The estimates that the nearest half of each group settles on."""
-    quartiles = rows.groupBy(GROUP[0]).agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, v in enumerate(VECTOR)))
-    spread = [(F.col(v) - F.col(f"q_{i}")[1]) / F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(FLOOR[i]))
-              for i, v in enumerate(VECTOR)]
-    far = rows.join(quartiles, GROUP[0]).select(*rows.columns, sum((z ** 2 for z in spread), F.lit(0.0)).alias("far"))
+    quartiles = rows.groupBy(GROUP[0]).agg(*(F.expr(f"percentile_approx({v}, array(0.25, 0.5, 0.75), 1000) AS q{i}") for i, v in enumerate(VECTOR)))
+    spread = (f"pow(({v} - q{i}[1]) / greatest((q{i}[2] - q{i}[0]) / 1.349, {FLOOR[i]}), 2)" for i, v in enumerate(VECTOR))
+    far = rows.join(quartiles, GROUP[0]).selectExpr(*rows.columns, " + ".join(spread) + " AS far")
     for step in range(steps + 1):
         half = far.groupBy(*GROUP).agg(F.percentile_approx("far", 0.5, 1000).alias("half"))
         found = stored(estimates(far.join(half, GROUP).where("far <= half")), f"quality-{step}")
-        far = distances(rows, found)
+        far = distances(rows, found) if step < steps else far
     return found
 
 
