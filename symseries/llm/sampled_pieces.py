@@ -24,6 +24,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of text that are sampled at the same time; a longer text goes alone.
 BATCH_CHARS = 1 << 20
-#: Lattice edges that a worker keeps (about 40 bytes each, and their words).
-KEPT_EDGES = 5_000_000
+#: Lattice edges that a worker keeps (about 30 bytes each, with their nodes and words).
+KEPT_EDGES = 8_000_000
 
 #: Entries in the table that sorts out most strings that are no piece, as a power of two.
 TABLE_BITS = 20
@@ -95,23 +96,42 @@ class Lattices:
         self.text = [b"" if i not in plain else names[i].replace(SPACE, " ").encode() for i in range(n)]
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
+        self.first = np.zeros(KEPT_EDGES, np.int64)  # of each node's edges; one entry more than nodes
+        # of each edge: the chance of it and those before it, log probabilities of it and of those beside it, its piece and next node
+        self.share, self.log_prob, self.others = (np.empty(KEPT_EDGES, np.float32) for _ in range(3))
+        self.piece, self.target = (np.empty(KEPT_EDGES, np.int32) for _ in range(2))
         self.clear()
 
     def clear(self) -> None:
         self.words: dict[str, int] = {}
-        self.first = np.zeros(2, np.int64)  # of each node's edges; one entry more than nodes
-        self.key, self.log_prob, self.others = np.zeros(0), np.zeros(0), np.zeros(0)
-        self.piece = self.target = self.source = np.zeros(0, np.int32)
+        self.n_nodes, self.n_edges = 1, 0
+
+    def _put(self, start: int, **columns: np.ndarray) -> None:
+        """Write values from ``start`` on, into twice the room if it has run out."""
+        for name, values in columns.items():
+            held, end = getattr(self, name), start + len(values)
+            if end > len(held):
+                held = np.concatenate([held[:start], np.empty(2 * end - start, held.dtype)])
+                setattr(self, name, held)
+            held[start:end] = values
+
+    def edges_beside(self, edge: int) -> tuple[int, int]:
+        """The range of edges that leave the same node as ``edge``."""
+        node = int(np.searchsorted(self.first[: self.n_nodes + 1], edge, side="right"))
+        return int(self.first[node - 1]), int(self.first[node])
 
     def nodes(self, words: list[str]) -> np.ndarray:
         """The first node of each word."""
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new and len(self.key) > KEPT_EDGES:
+        nodes = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(nodes < 0).tolist()
+        if unknown and self.n_edges > KEPT_EDGES:
             self.clear()
-            new = list(dict.fromkeys(words))
-        if new:
-            self._add(new)
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+            unknown = range(len(words))
+        if unknown:
+            new = [words[i] for i in unknown]
+            self._add(list(dict.fromkeys(new)))
+            nodes[unknown] = np.fromiter(map(self.words.__getitem__, new), np.int64, len(new))
+        return nodes
 
     @staticmethod
     def hashes(chars: np.ndarray, length: int, at: np.ndarray | None = None, before: np.ndarray | None = None) -> np.ndarray:
@@ -141,34 +161,38 @@ class Lattices:
         chars, starts = codes("".join(words)), np.cumsum(sizes) - sizes
         left = np.repeat(starts + sizes, sizes) - np.arange(len(chars))
         piece = self.matches(chars, left)
-        weight = np.where(piece >= 0, self.weight[piece], -np.inf)
         spelled = np.flatnonzero(piece[:, 0] < 0)  # characters without a piece are written in bytes
         spelling = {c: [self.bytes[b] for b in chr(c).encode("utf-8", "replace")] for c in np.unique(chars[spelled]).tolist()}
-        for place in spelled.tolist():
-            ids = spelling[int(chars[place])]
-            piece[place, 0], weight[place, 0] = ids[0], self.weight[ids].sum()
-
-        rest = np.zeros(len(chars))  # log weight of all ways from a place to its word's end, from the ends backwards
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, int(left.max()) + 2))
-        for n, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), 1):
-            at, width = order[low:high], min(n, piece.shape[1])
-            ways = weight[at, :width]
-            inner = min(n - 1, width)
-            ways[:, :inner] += rest[at[:, None] + np.arange(1, inner + 1)]
-            top = ways.max(axis=1)
-            rest[at] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
-
-        base = len(self.first) - 1
+        if len(spelled):
+            piece[spelled, 0] = [spelling[c][0] for c in chars[spelled].tolist()]
+
         place, width = np.nonzero(piece[:, ::-1] >= 0)  # long pieces first, as they are likely
         width = piece.shape[1] - 1 - width
+        piece = piece[place, width]
+        weight = self.weight[piece]
+        in_bytes = np.flatnonzero((width == 0) & np.isin(place, spelled)) if len(spelled) else spelled
+        for edge in in_bytes.tolist():
+            weight[edge] = self.weight[spelling[int(chars[place[edge]])]].sum()
         ends = left[place] == width + 1
-        onward = np.minimum(place + width + 1, len(chars) - 1)
-        log_prob = weight[place, width] + np.where(ends, 0.0, rest[onward]) - rest[place]
+        onward = np.where(ends, len(chars), place + width + 1)
+
+        # log weight of all ways from a place to its word's end, from the ends backwards; the last entry is the end
+        rest = np.zeros(len(chars) + 1)
+        order = np.argsort(left[place], kind="stable")
+        froms, ways_on, gains = place[order], onward[order], weight[order]
+        bounds = np.searchsorted(left[froms], np.arange(1, int(left.max()) + 2))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            at, ways = froms[low:high], gains[low:high] + rest[ways_on[low:high]]
+            heads = np.flatnonzero(np.diff(at, prepend=-1))
+            top = np.maximum.reduceat(ways, heads)
+            sums = np.add.reduceat(np.exp(ways - np.repeat(top, np.diff(heads, append=len(at)))), heads)
+            rest[at[heads]] = top + np.log(sums)
+
+        base = self.n_nodes
+        log_prob = weight + rest[onward] - rest[place]
         target = np.where(ends, 0, base + onward)
-        source, piece = base + place, piece[place, width]
         chain_piece, chain_target = [], []
-        for edge in np.flatnonzero((width == 0) & np.isin(place, spelled)).tolist():
+        for edge in in_bytes.tolist():
             to = int(target[edge])
             for i in reversed(spelling[int(chars[place[edge]])][1:]):
                 chain_piece.append(i)
@@ -177,17 +201,17 @@ class Lattices:
             target[edge] = to
         chain = base + len(chars) + np.arange(len(chain_piece))
         count = np.concatenate([np.bincount(place, minlength=len(chars)), np.ones(len(chain), np.int64)])
-        source, log_prob = np.concatenate([source, chain]), np.concatenate([log_prob, np.zeros(len(chain))])
-        running, last = np.cumsum(np.exp(log_prob)), np.cumsum(count)
-        key = source + np.minimum(running - np.repeat(np.concatenate([[0.0], running[last[:-1] - 1]]), count), 1.0)
-        key[last - 1] = source[last - 1] + 1
-        self.first = np.append(self.first, self.first[-1] + last)
+        log_prob = np.minimum(np.concatenate([log_prob, np.zeros(len(chain))]), 0.0)
+        chance = np.exp(log_prob)
+        running, last = np.cumsum(chance), np.cumsum(count)
+        share = running - np.repeat(np.concatenate([[0.0], running[last[:-1] - 1]]), count)
+        share[last - 1] = 1.0
         with np.errstate(divide="ignore"):
-            others = np.where(np.repeat(count, count) == 1, -np.inf, np.log(-np.expm1(np.minimum(log_prob, 0.0))))
-        self.key, self.log_prob, self.others = np.append(self.key, key), np.append(self.log_prob, log_prob), np.append(self.others, others)
-        self.piece = np.concatenate([self.piece, piece, np.array(chain_piece, np.int32)]).astype(np.int32)
-        self.target = np.concatenate([self.target, target, np.array(chain_target, np.int64)]).astype(np.int32)
-        self.source = np.append(self.source, source.astype(np.int32))
+            others = np.where(np.repeat(count, count) == 1, -np.inf, np.log1p(-chance))
+        self._put(self.n_nodes + 1, first=self.n_edges + last)
+        self._put(self.n_edges, share=share, log_prob=log_prob, others=others, piece=np.concatenate([piece, np.array(chain_piece, np.int32)]),
+                  target=np.concatenate([target, np.array(chain_target, np.int64)]))
+        self.n_nodes, self.n_edges = self.n_nodes + len(count), self.n_edges + len(share)
         self.words.update(zip(words, (base + starts).tolist()))
 
     def walk(self, nodes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,11 +220,11 @@ class Lattices:
         alive = np.flatnonzero(nodes)
         while len(alive):
             states[alive] = state = mixed(states[alive] + np.uint64(0x9E3779B97F4A7C15))
-            edge, draw = self.first[nodes[alive]], nodes[alive] + uniform(state)
-            later = np.flatnonzero(self.key[edge] <= draw)
+            edge, draw = self.first[nodes[alive]], uniform(state)
+            later = np.flatnonzero(self.share[edge] <= draw)
             while len(later):
                 edge[later] += 1
-                later = later[self.key[edge[later]] <= draw[later]]
+                later = later[self.share[edge[later]] <= draw[later]]
             steps.append((alive, edge))
             nodes[alive] = to = self.target[edge]
             alive = alive[to > 0]
@@ -256,7 +280,7 @@ def sample(lattices: Lattices, texts: list[str], seeds: list[int], k: int) -> li
         word_of = np.repeat(np.concatenate([np.arange(t[1], t[1] + n) for t, n in zip(tasks, spans)]), lengths)
         stops = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(spans)]
         start = 0
-        log_probs = lattices.log_prob[edges]
+        log_probs = lattices.log_prob[edges].astype(np.float64)
         others = lattices.others[edges]
         sizes_of = np.diff(stops, prepend=0)
         place_in = np.arange(len(edges)) - np.repeat(stops - sizes_of, sizes_of)
@@ -276,9 +300,10 @@ def sample(lattices: Lattices, texts: list[str], seeds: list[int], k: int) -> li
                 found[i].append(Way(tail, words_of_tail, before, beside, score, total))
             else:
                 taken = [*way.taken.get(place, [int(way.edges[place])]), edge]
-                left = lattices.log_prob[lattices.first[lattices.source[edge]] : lattices.first[lattices.source[edge] + 1]].copy()
-                left[np.array(taken) - lattices.first[lattices.source[edge]]] = -np.inf
-                mass = np.exp(left).sum()
+                low, high = lattices.edges_beside(edge)
+                chances = np.exp(lattices.log_prob[low:high].astype(np.float64))
+                chances[np.array(taken) - low] = 0.0
+                mass = float(chances.sum())
                 rest = below(score, np.array([way.before[place] + (math.log(mass) if mass > 0 else -np.inf)]), uniform(mixed(base[i : i + 1] - np.uint64(turn))))
                 way.beside[place] = -np.inf
                 found[i].append(Way(
@@ -293,9 +318,8 @@ def sample(lattices: Lattices, texts: list[str], seeds: list[int], k: int) -> li
             place = int(way.beside.argmax())
             if way.beside[place] == -np.inf:
                 continue
-            node = lattices.source[way.edges[place]]
-            low, high = lattices.first[node], lattices.first[node + 1]
-            chances = np.exp(lattices.log_prob[low:high])
+            low, high = lattices.edges_beside(int(way.edges[place]))
+            chances = np.exp(lattices.log_prob[low:high].astype(np.float64))
             chances[np.array(way.taken.get(place, [way.edges[place]])) - low] = 0.0
             running = np.cumsum(chances)
             draw = float(uniform(mixed(base[i : i + 1] ^ np.uint64(0x5851F42D4C957F2D + turn)))[0]) * running[-1]
