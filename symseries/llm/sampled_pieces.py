@@ -38,9 +38,9 @@ from symseries.llm.columns import read_table
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of text that are sampled at the same time; a longer text goes alone.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 #: Lattice edges that a worker keeps (about 30 bytes each, with their nodes and words).
-KEPT_EDGES = 8_000_000
+KEPT_EDGES = 5_000_000
 
 #: Entries in the table that sorts out most strings that are no piece, as a power of two.
 TABLE_BITS = 20
