@@ -38,9 +38,9 @@ from symseries.llm.columns import read_table
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of text that are sampled at the same time; a longer text goes alone.
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 17
 #: Lattice edges that a worker keeps (about 30 bytes each, with their nodes and words).
-KEPT_EDGES = 5_000_000
+KEPT_EDGES = 2_000_000
 
 #: Entries in the table that sorts out most strings that are no piece, as a power of two.
 TABLE_BITS = 20
@@ -86,7 +86,7 @@ class Lattices:
         self.weight = np.array(weight)
         self.longest = max(len(names[i]) for i in plain)
         self.bytes = {int(names[i][3:5], 16): i for i in range(n) if pieces.is_byte(i)}
-        hashes = np.array([self.hashes(codes(names[i]), len(names[i]))[0] for i in plain], np.uint64)
+        hashes = self.whole_hashes([names[i] for i in plain])
         order = np.argsort(hashes)
         self.hashed, self.hashed_id = hashes[order], np.array(plain)[order]
         self.table = np.zeros(1 << TABLE_BITS, bool)
@@ -97,8 +97,8 @@ class Lattices:
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
         self.first = np.zeros(KEPT_EDGES, np.int64)  # of each node's edges; one entry more than nodes
-        # of each edge: the chance of it and those before it, log probabilities of it and of those beside it, its piece and next node
-        self.share, self.log_prob, self.others = (np.empty(KEPT_EDGES, np.float32) for _ in range(3))
+        # of each edge: the chance of it and those before it, its log probability, its piece and next node
+        self.share, self.log_prob = (np.empty(KEPT_EDGES, np.float32) for _ in range(2))
         self.piece, self.target = (np.empty(KEPT_EDGES, np.int32) for _ in range(2))
         self.clear()
 
@@ -134,13 +134,21 @@ class Lattices:
         return nodes
 
     @staticmethod
-    def hashes(chars: np.ndarray, length: int, at: np.ndarray | None = None, before: np.ndarray | None = None) -> np.ndarray:
+    def hashes(chars: np.ndarray, length: int, at: np.ndarray, before: np.ndarray | None) -> np.ndarray:
         """Hashes of the strings of ``length`` characters from each place, given those of the strings one shorter."""
-        at = np.zeros(1, np.int64) if at is None else at
-        if before is None and length > 1:
-            before = Lattices.hashes(chars, length - 1, at)
         return mixed((before if length > 1 else np.uint64(0)) + (chars[at + length - 1].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
+    def whole_hashes(self, names: list[str]) -> np.ndarray:
+        """The hash of each name, all of them extended by one character at a time."""
+        sizes = np.fromiter(map(len, names), np.int64, len(names))
+        chars, starts = codes("".join(names)), np.cumsum(sizes) - sizes
+        found, at, h = np.zeros(len(names), np.uint64), np.arange(len(names)), None
+        for length in range(1, self.longest + 1):
+            inside = sizes[at] >= length
+            at, h = at[inside], h if h is None else h[inside]
+            found[at] = h = self.hashes(chars, length, starts[at], h)
+        return found
+
     def matches(self, chars: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The piece of each length from each place, or -1; ``left`` is the number of characters up to the word's end."""
         found = np.full((len(chars), min(self.longest, int(left.max()))), -1, np.int32)
@@ -206,10 +214,8 @@ class Lattices:
         running, last = np.cumsum(chance), np.cumsum(count)
         share = running - np.repeat(np.concatenate([[0.0], running[last[:-1] - 1]]), count)
         share[last - 1] = 1.0
-        with np.errstate(divide="ignore"):
-            others = np.where(np.repeat(count, count) == 1, -np.inf, np.log1p(-chance))
         self._put(self.n_nodes + 1, first=self.n_edges + last)
-        self._put(self.n_edges, share=share, log_prob=log_prob, others=others, piece=np.concatenate([piece, np.array(chain_piece, np.int32)]),
+        self._put(self.n_edges, share=share, log_prob=log_prob, piece=np.concatenate([piece, np.array(chain_piece, np.int32)]),
                   target=np.concatenate([target, np.array(chain_target, np.int64)]))
         self.n_nodes, self.n_edges = self.n_nodes + len(count), self.n_edges + len(share)
         self.words.update(zip(words, (base + starts).tolist()))
@@ -281,7 +287,8 @@ def sample(lattices: Lattices, texts: list[str], seeds: list[int], k: int) -> li
         stops = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(spans)]
         start = 0
         log_probs = lattices.log_prob[edges].astype(np.float64)
-        others = lattices.others[edges]
+        with np.errstate(divide="ignore"):
+            others = np.log(-np.expm1(log_probs))  # of the edges beside each; a lone edge has none
         sizes_of = np.diff(stops, prepend=0)
         place_in = np.arange(len(edges)) - np.repeat(stops - sizes_of, sizes_of)
         state = mixed(base[[t[0] for t in tasks]] + np.uint64(turn + 1))
