@@ -1,6 +1,8 @@
 """Finds benchmark passages in documents, also slightly changed ones.
 
-Benchmark items are cut into overlapping segments.  A segment that occurs in a
+Benchmark items are cut into overlapping segments: long ones, which bear the most
+edits, and one of ``QUOTE`` words from every word on, so that a quote of so many
+words contains one wherever it begins.  A segment that occurs in a
 text with at most ``k`` edits shares at least ``m - q + 1 - k * q`` of its
 ``q``-grams with it (the q-gram lemma, Jokinen and Ukkonen, 1991), and they lie
 on neighbouring diagonals.  So the work goes in three steps, each on much less
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +34,17 @@ from symseries.llm.columns import free_name, read_table
 
 Q = 8
 SEGMENT = 100
+#: Words in a row that count as a quote of an item.
+QUOTE = 13
+#: Characters after which a word counts as another one, for scripts without spaces.
+LONG_WORD = 16
+#: Characters of an item within which segments are counted together.
+STRETCH = 400
+#: Difference in length up to which segments share a first filter.
+WIDTH_STEP = 16
 #: Edits allowed for each character of a segment.
 EDIT_RATE = 0.05
-#: Items with fewer characters are found in ordinary text by chance, so they count as no passage.
+#: Items and quotes with fewer characters are found in ordinary text by chance, so they count as no passage.
 LEAST_CHARS = 30
 #: Characters of a document that are searched at a time.
 BLOCK = 1 << 20
@@ -46,6 +57,7 @@ TABLE_BITS = 22
 
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 WORD = re.compile(r"[^\W_]+")
+PIECE = re.compile(rf"[^\W_]{{1,{LONG_WORD}}}")
 
 
 def lowered(text: str) -> str:
@@ -114,25 +126,47 @@ def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
+def segments(text: str) -> list[tuple[int, int]]:
+    """Where the segments of a normalized item start and end, the long ones first."""
+    last = max(0, len(text) - SEGMENT)
+    long = {(start, min(start + SEGMENT, len(text))) for start in (*range(0, last, SEGMENT // 2), last)}
+    words = [m.span() for m in PIECE.finditer(text)]
+    quotes = set()
+    for i, (start, _) in enumerate(words):
+        end = words[i + QUOTE - 1][1] if i + QUOTE <= len(words) else start + SEGMENT
+        end = min(max(end, start + LEAST_CHARS), start + SEGMENT)
+        if end <= len(text):
+            quotes.add((start, end))
+    return sorted(long) + sorted(quotes - long)
+
+
 class Passages:
     """An index of the segments of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.segments: list[tuple[int, str]] = []
-        hashes, numbers, offsets, bounds = [], [], [], []
+        #: Number of the first segment of each stretch, and where in the stretch its segments start and end.
+        self.stretches: list[tuple[int, np.ndarray, np.ndarray]] = []
+        hashes, numbers, offsets = [], [], []
         for item_id, text in items:
-            last = max(0, len(text) - SEGMENT)
-            for start in sorted({*range(0, last, SEGMENT // 2), last}):
-                segment = text[start : start + SEGMENT]
-                h = grams(segment)
-                bounds.append((len(segment), self.budget(len(segment))))
+            near = defaultdict(list)
+            for start, end in segments(text):
+                near[start // STRETCH].append((start, end))
+            for own in near.values():
+                starts, ends = np.array(own).T
+                first = starts.min()
+                h = grams(text[first : ends.max()])
                 hashes.append(h)
-                numbers.append(np.full(len(h), len(self.segments)))
+                numbers.append(np.full(len(h), len(self.stretches)))
                 offsets.append(np.arange(len(h)))
-                self.segments.append((item_id, segment))
-        self.edits = np.array([k for _, k in bounds], np.int64)
-        self.least = np.array([m - Q + 1 - k * Q for m, k in bounds], np.int64)
-        self.longest = max((m + k for m, k in bounds), default=0)
+                self.stretches.append((len(self.segments), starts - first, ends - first))
+                self.segments += [(item_id, text[start:end]) for start, end in own]
+        length = np.array([len(s) for _, s in self.segments], np.int64)
+        self.edits = np.array([self.budget(m) for m in length.tolist()], np.int64)
+        self.least = length - Q + 1 - self.edits * Q
+        self.least_of_stretch = np.array([self.least[n : n + len(starts)].min() for n, starts, _ in self.stretches], np.int64)
+        self.longest = int((length + self.edits).max(initial=0))
+        self.widths = self.classes(length + self.edits - Q + 1)
         self.band = 2 * int(self.edits.max(initial=0)) + 1
         every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(every, kind="stable")
@@ -143,6 +177,11 @@ class Passages:
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
 
+    def classes(self, width: np.ndarray) -> list[tuple[int, int]]:
+        """For segments of similar length, the q-grams of the longest match and the fewest hits in one."""
+        kind = width // WIDTH_STEP
+        return [(int(width[kind == k].max()), int(self.least[kind == k].min())) for k in np.unique(kind)]
+
     @staticmethod
     def budget(m: int) -> int:
         """Edits allowed in a segment of ``m`` characters, so few that the lemma leaves at least one shared q-gram."""
@@ -150,18 +189,17 @@ class Passages:
 
     def dense(self, hit: np.ndarray) -> np.ndarray:
         """Places of the hits that lie in some stretch with enough hits for a segment."""
-        width = min(self.longest, len(hit))
-        total = np.concatenate([[0], np.cumsum(hit)])
-        starts = np.flatnonzero(total[width:] - total[:-width] >= self.least.min())
-        if not len(starts):
-            return starts
-        change = np.zeros(len(hit) + 1, np.int64)
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + width, -1)
-        return np.flatnonzero(hit & (np.cumsum(change[:-1]) > 0))
-
-    def bands(self, text: str) -> Iterator[tuple[int, int]]:
-        """Segments and first diagonals of the bands with enough hits."""
+        total = np.concatenate([[0], np.cumsum(hit, dtype=np.int32)])
+        change = np.zeros(len(hit) + 1, np.int32)
+        for width, least in self.widths:
+            width = min(width, len(hit))
+            starts = np.flatnonzero(total[width:] - total[:-width] >= least)
+            change[starts] += 1
+            change[starts + width] -= 1
+        return np.flatnonzero(hit & (np.cumsum(change[:-1]) > 0)) if change.any() else np.zeros(0, np.int64)
+
+    def bands(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Segments with enough hits in a band, its first diagonal, and the one that the middle hit lies on."""
         h = grams(text)
         if not len(h) or not self.segments:
             return
@@ -173,14 +211,23 @@ class Passages:
         at, entry = at[real], entry[real]
         count = self.count[entry]
         posting = np.repeat(self.first[entry] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        number = self.number[posting]
-        band = (np.repeat(at, count) - self.offset[posting] + SEGMENT) // self.band
-        height = len(text) // self.band + SEGMENT + 2
-        keys, hits = np.unique(number * height + band, return_counts=True)
-        above = np.searchsorted(keys, keys + 1)
-        joined = hits + np.where((above < len(keys)) & (keys[np.minimum(above, len(keys) - 1)] == keys + 1), hits[np.minimum(above, len(keys) - 1)], 0)
-        for key in keys[joined >= self.least[keys // height]].tolist():
-            yield key // height, key % height * self.band - SEGMENT
+        reach = STRETCH + SEGMENT
+        height = (len(text) + reach) // self.band + 2
+        offset = self.offset[posting]
+        diagonal = np.repeat(at, count) - offset
+        key = self.number[posting] * height + (diagonal + reach) // self.band
+        order = np.argsort(key)
+        keys, first, hits = np.unique(key[order], return_index=True, return_counts=True)
+        joined = hits + np.append(np.where(np.diff(keys) == 1, hits[1:], 0), 0)[: len(hits)]
+        for i in np.flatnonzero(joined >= self.least_of_stretch[keys // height]).tolist():
+            stretch, band = divmod(int(keys[i]), height)
+            number, starts, ends = self.stretches[stretch]
+            hit = order[first[i] : first[i] + joined[i]]
+            own, one = np.unique(offset[hit], return_index=True)  # a text that repeats itself hits the same q-gram often
+            low, high = np.searchsorted(own, starts), np.searchsorted(own, ends - Q + 1)
+            for n in np.flatnonzero(high - low >= self.least[number : number + len(starts)]).tolist():
+                middle = np.sort(diagonal[hit[one[low[n] : high[n]]]])[(high[n] - low[n]) // 2]
+                yield number + n, band * self.band - reach + int(starts[n]), int(middle + starts[n])
 
     def find(self, text: str | None) -> list[dict]:
         """The items of which a segment occurs in the text: from where to where, and the fewest edits of a segment."""
@@ -188,19 +235,21 @@ class Passages:
         found: dict[int, tuple[int, int, int]] = {}
         for block in range(0, max(1, len(plain)), BLOCK):
             part = plain[block : block + BLOCK + 2 * self.longest]
-            for number, diagonal in self.bands(part):
+            for number, diagonal, middle in self.bands(part):
                 item, segment = self.segments[number]
                 k = int(self.edits[number])
                 low, high = max(0, diagonal - k), diagonal + 2 * self.band + len(segment) + k
                 start, edits = part.find(segment, low, high), 0
                 end = start + len(segment)
+                a, b, e = found.get(item, (len(plain), 0, k))
+                if start < 0 and e <= 1 and a - k <= block + middle and block + middle + len(segment) <= b + k:
+                    continue  # the passage that was found already holds it, and with no more edits
                 if start < 0:  # only a changed passage needs an alignment
                     start, end, edits = nearest(segment, part[low:high], k)
                     start, end = low + start, low + end
                 if edits > k:
                     continue
                 start, end = block + start, block + end
-                a, b, e = found.get(item, (start, end, edits))
                 found[item] = min(a, start), max(b, end), min(e, edits)
         if not found:
             return []
@@ -260,6 +309,7 @@ def leaks(text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, start, end, edits`` for every benchmark item found in a row of ``docs``.
 
+    An item is found where all of it or ``QUOTE`` words in a row occur, with few edits.
     ``start`` and ``end`` are characters of the text.  Null and empty texts
     hold nothing, null and very short items are no passages, and repeated rows
     are reported each.  Other columns are ignored, whatever their names.

@@ -57,6 +57,35 @@ def test_every_segment_within_the_budget_is_found():
     assert not any(index.find(words(rng, 300)) for _ in range(50))
 
 
+def test_a_quote_is_found_wherever_it_begins():
+    rng = random.Random(10)
+    items = [(i, words(rng, rng.randint(45, 150))) for i in range(30)]
+    unbroken = ["".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(300)) for _ in range(10)]
+    index = Passages(items + [(30 + i, text) for i, text in enumerate(unbroken)])
+    for i, item in items * 5:
+        parts = item.split()
+        n = rng.randint(decontaminate.QUOTE, 30)
+        at = rng.randint(0, len(parts) - n)
+        quote = " ".join(parts[at : at + n])
+        text = f"{words(rng, 50)} {quote} {words(rng, 30)}"
+        start = text.index(quote)
+        found = index.find(text)
+        assert [(f["item_id"], f["edits"]) for f in found] == [(i, 0)]
+        assert abs(found[0]["start"] - start) <= 6 and abs(found[0]["end"] - start - len(quote)) <= 6
+        middle = start + len(quote) // 2
+        assert [f["item_id"] for f in index.find(f"{text[:middle]}x{text[middle:]}")] == [i]
+    for i, item in enumerate(unbroken * 5):
+        at = rng.randint(0, 184)
+        assert [f["item_id"] for f in index.find(words(rng, 20) + item[at : at + 116])] == [30 + i % 10]
+
+
+def test_text_that_repeats_itself_needs_no_alignment(monkeypatch):
+    monkeypatch.setattr(decontaminate, "nearest", None)
+    rng = random.Random(12)
+    index = Passages([(0, f"{words(rng, 20)} was the the the the {words(rng, 20)}")])
+    assert index.find("the " * 2000) == []
+
+
 @pytest.mark.parametrize("block", [1 << 20, 300])
 def test_documents(spark, monkeypatch, block):
     monkeypatch.setattr(decontaminate, "BLOCK", block)
