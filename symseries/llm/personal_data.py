@@ -47,6 +47,16 @@ def mod_97(value: Column) -> Column:
     return F.length(bare).between(15, 34) & (number == 1)
 
 
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -55,6 +65,8 @@ class Kind:
     valid: object  # from the matched text to a condition, or None
     score: float
     words: str
+    #: Characters that a match uses up, if others may begin within it; its text is then the pattern's first group.
+    used: int | None = None
 
 
 #: Kinds that are always reported when they match and pass their check.
@@ -66,7 +78,7 @@ BASE = [
 ]
 #: Kinds that are reported from ``LEAST_SCORE`` on.
 MORE = [
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod_97, 0.8, "iban|account|bank"),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=((?:{IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}", mod_97, 0.8, "iban|account|bank", used=2),
     Kind("ssn", r"-[0-9]{2}-", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", None, 0.2, "ssn|social security|taxpayer"),
     Kind("short_card", r"[0-9][ -]?[0-9]", r"(?<![0-9])[0-9](?:[ -]?[0-9])++", lambda v: has_digits(13, 15)(v) & F.call_function("luhn_check", digits(v)), 0.2, "card|visa|amex|credit"),
 ]
@@ -81,14 +93,20 @@ def running_sums(steps: Column) -> Column:
 def find(text: Column, kind: Kind) -> Column:
     """The checked matches of one kind in a text, in order; positions count characters from 0."""
 
+    def used(match: Column) -> Column:
+        return F.char_length(match) if kind.used is None else F.when(match.isNotNull(), kind.used)
+
+    def behind(part: Column, match: Column) -> Column:
+        return F.left(part, F.lit(NEAR)) if kind.used is None else F.substring(part, F.char_length(match) - kind.used + 1, F.lit(NEAR))
+
     def spans(parts: Column, matches: Column) -> Column:
         # parts lie between the matches: part 0, match 0, part 1, match 1, ...
-        steps = F.transform(matches, lambda m, i: F.char_length(parts[i]) + F.coalesce(F.char_length(F.get(matches, i - 1)), F.lit(0)))
+        steps = F.transform(matches, lambda m, i: F.char_length(parts[i]) + F.coalesce(used(F.get(matches, i - 1)), F.lit(0)))
         return bind(running_sums(steps), lambda starts: F.transform(matches, lambda m, i: F.struct(
             m.alias("value"), starts[i].alias("start"), (starts[i] + F.char_length(m)).alias("end"),
-            F.lower(F.concat_ws(" ", F.right(parts[i], F.lit(NEAR)), F.left(parts[i + 1], F.lit(NEAR)))).alias("near"))))
+            F.lower(F.concat_ws(" ", F.right(parts[i], F.lit(NEAR)), behind(parts[i + 1], m))).alias("near"))))
 
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0 if kind.used is None else 1))
     if kind.valid is None:
         some = F.size
     else:  # most proposals fail, and positions are needed for the others only
@@ -112,8 +130,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``doc_id`` and the matches in every row's text: an array for each kind in ``BASE``, and ``more``.
 
     A match has its kind, its first character, the one behind its last, and
-    its score.  Matches of one kind don't overlap; those of different kinds
-    may.  Null and empty texts have none.  Repeated rows and null ids are kept
+    its score.  Matches of one kind don't overlap, save account numbers that
+    both pass their check; those of different kinds may.  Null and empty texts have none.  Repeated rows and null ids are kept
     as they come.  Other columns are ignored, whatever their names.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -72,5 +72,17 @@ def test_checksums_and_context(spark):
                      4: [("ssn", "123-45-6789", 0.6)], 5: [], 6: [("short_card", "378282246310005", 0.6)], 7: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    accounts = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO9386011117947", "MT84MALT011000012345MTLCAST001S"]
+    around = [("IBAN ", " BIC DEUTDEFF"), ("", " 2024 EUR 100"), ("AT61 ", " A"), ("é😀 ", " "), ("", " DE89370400440532013000 ")]
+    cases = [(before, account, after) for account in accounts for before, after in around]
+    df = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases)], "doc_id long, text string")
+    for r in find_personal_data(df).collect():
+        before, account, after = cases[r.doc_id]
+        text = "".join(cases[r.doc_id])
+        found = [text[s.start : s.end] for s in r.more if s.kind == "iban"]
+        assert found == [account, *(["DE89370400440532013000"] if "DE89370400440532013000" in after else [])], text
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
