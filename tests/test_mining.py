@@ -2,6 +2,7 @@ import itertools
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from symseries.plans import mining
 from symseries.plans import words as W
@@ -28,6 +29,12 @@ def test_cluster_series_is_a_fixed_point(spark, sf001):
             assert dists[assign[i]] <= min(dists.values()) + 1e-9
 
 
+def test_unfinished_clusters_are_not_returned(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(mining, "MAX_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="after 1 rounds"):
+        mining.cluster_series(spark, sf0001)
+
+
 def test_association_rules_match_brute_force(spark, sf001):
     rules = mining.pattern_associations(spark, sf001).toPandas()
     kept = W.kept_tokens(spark, sf001).where("w = 10 AND nb = 5 AND a = 4").toPandas()
