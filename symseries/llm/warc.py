@@ -4,7 +4,8 @@ Every record is a gzip member of its own.  A reading task takes a range of a
 file, looks for the gzip magic, and accepts a place as a record's start only if
 the bytes there decode to a WARC header.  It owns the records that start in
 its range and reads the last of them past the range's end, so each record is
-read exactly once, wherever the cuts fall.
+read exactly once, wherever the cuts fall.  A task holds a few copies of one record's
+payload at a time, so payloads may have some hundred megabytes at most.
 
 Equal payloads are stored once: the others are ``revisit`` records, which
 repeat the response's HTTP header and refer to the record that has the payload.
@@ -35,7 +36,8 @@ FILE_BYTES = 1 << 30
 BATCH_ROWS, BATCH_BYTES = 2000, 32 << 20
 
 MANIFEST = "path string, bytes long, records long"
-RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
+#: Ids are text in Python, as pandas would round large numbers in a column with nulls.
+RECORDS = ("page_id string, url string, record_type string, refers_to string, payload_digest string, "
            "payload_bytes long, payload binary")
 
 
@@ -46,6 +48,7 @@ def mark_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     Of rows with equal payloads of ``least_bytes`` or more, the smallest id
     keeps the payload (all of them, if rows repeat that id) and the others
     refer to it.  Null payloads are empty ones; a null id never is the smallest.
+    Ids are whole numbers, or text that spells them; other text stops the job.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
@@ -59,24 +62,23 @@ def mark_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
         F.when(~again, F.col("payload")).alias("payload"), "digest", F.when(again, F.col("first_id")).alias("refers_to"))
 
 
-def _urn(page_id) -> str:
-    return f"<urn:page:{'' if pd.isna(page_id) else int(page_id)}>"
+def _urn(page_id: str | None) -> str:
+    return f"<urn:page:{page_id or ''}>"
 
 
-def _id(urn: str | None) -> int | None:
-    digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+def _id(urn: str | None) -> str | None:
+    return (urn or "").removeprefix("<urn:page:").removesuffix(">") or None
 
 
 def encode_record(page_id, url, payload_bytes, payload, digest, refers_to, date: str, level: int = 6) -> bytes:
     """One record as a gzip member."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
     block = http + (payload or b"")
-    head = ["WARC-Type: " + ("response" if pd.isna(refers_to) else "revisit"), f"WARC-Record-ID: {_urn(page_id)}", f"WARC-Date: {date}",
+    head = ["WARC-Type: " + ("revisit" if refers_to else "response"), f"WARC-Record-ID: {_urn(page_id)}", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if isinstance(url, str):
         head.append("WARC-Target-URI: " + url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"))
-    if not pd.isna(refers_to):
+    if refers_to:
         head += [f"WARC-Refers-To: {_urn(refers_to)}",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     packer = zlib.compressobj(level, wbits=31)
@@ -130,7 +132,8 @@ def write_archives(marked: DataFrame, folder: str, date: str | None = None) -> D
             out.close()
             yield pd.DataFrame({"path": [name], "bytes": [size], "records": [records]})
 
-    return stored(marked.mapInPandas(write, MANIFEST), "warc-manifest")
+    ids = {name: F.col(name).cast("string") for name in ("page_id", "refers_to")}
+    return stored(marked.withColumns(ids).mapInPandas(write, MANIFEST), "warc-manifest")
 
 
 def header_at(source, start: int) -> bool:
@@ -190,10 +193,6 @@ def read_archives(manifest: DataFrame, folder: str, range_bytes: int = 64 << 20,
         store, root = fs.FileSystem.from_uri(folder)
         names = [c.split()[0] for c in RECORDS.split(", ")]
 
-        def frame(rows):
-            table = pd.DataFrame(rows, columns=names)
-            return table.astype({"page_id": "Int64", "refers_to": "Int64"})
-
         rows, held = [], 0
         for batch in batches:
             for path, start in batch.itertuples(index=False):
@@ -203,12 +202,13 @@ def read_archives(manifest: DataFrame, folder: str, range_bytes: int = 64 << 20,
                         held += payloads and len(row[-1] or b"")
                         rows.append(row if payloads else (*row[:-1], None))
                         if len(rows) >= BATCH_ROWS or held >= BATCH_BYTES:
-                            yield frame(rows)
+                            yield pd.DataFrame(rows, columns=names)
                             rows, held = [], 0
         if rows:
-            yield frame(rows)
+            yield pd.DataFrame(rows, columns=names)
 
-    return ranges.repartition(max(1, min(count, 100_000))).mapInPandas(read, RECORDS)
+    ids = {name: F.col(name).cast("long") for name in ("page_id", "refers_to")}
+    return ranges.repartition(max(1, min(count, 100_000))).mapInPandas(read, RECORDS).withColumns(ids)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ ROWS = [
     (3, "http://a.example/\r\nx%0A", LONG, 1), (1, "http://b.example", LONG, 1), (2, None, LONG, 1), (None, "http://c.example", LONG, 1),
     (4, "u", None, 1), (5, "u", "", 1), (6, "u", "short", 1), (7, "u", "short", 1), (8, "u", "\r\n\r\nWARC/1.1\r\n" + "z" * 200_000, 1),
     (9, "u", "twice" * 30, 1), (9, "u", "twice" * 30, 1),
+    (2**60 + 1, "u", "large id" * 30, 1), (2**60 + 3, "u", "large id" * 30, 1),
 ]
 
 
@@ -27,8 +28,9 @@ def test_round_trip_for_any_range(spark):
         for r in found:
             html = next(x[2] or "" for x in ROWS if x[0] == r.page_id)
             assert r.payload_bytes == len(html.encode()) and r.payload_digest == hashlib.sha256(html.encode()).hexdigest()
-            revisit = r.page_id in (2, 3, None)
-            assert (r.record_type, r.refers_to) == (("revisit", 1) if revisit else ("response", None))
+            refers_to = {2: 1, 3: 1, None: 1, 2**60 + 3: 2**60 + 1}.get(r.page_id)
+            revisit = refers_to is not None
+            assert (r.record_type, r.refers_to) == ("revisit" if revisit else "response", refers_to)
             assert r.payload == (None if revisit else html.encode())
 
 
