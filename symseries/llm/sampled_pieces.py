@@ -42,7 +42,7 @@ BATCH_CHARS = 1 << 17
 #: Lattice edges that a worker keeps (about 30 bytes each, with their nodes and words).
 KEPT_EDGES = 2_000_000
 
-#: Entries in the table that sorts out most strings that are no piece, as a power of two.
+#: Entries in the tables that lead from a string's hash to its piece, as a power of two.
 TABLE_BITS = 20
 
 SAMPLES = "sample int, ids array<int>, log_prob double, score double, inclusion double, restored boolean"
@@ -86,11 +86,13 @@ class Lattices:
         self.weight = np.array(weight)
         self.longest = max(len(names[i]) for i in plain)
         self.bytes = {int(names[i][3:5], 16): i for i in range(n) if pieces.is_byte(i)}
-        hashes = self.whole_hashes([names[i] for i in plain])
+        hashes, beginnings = self.whole_hashes([names[i] for i in plain])
         order = np.argsort(hashes)
-        self.hashed, self.hashed_id = hashes[order], np.array(plain)[order]
-        self.table = np.zeros(1 << TABLE_BITS, bool)
-        self.table[self.hashed >> np.uint64(64 - TABLE_BITS)] = True
+        self.hashed, self.hashed_id = hashes[order], np.array(plain, np.int32)[order]
+        slots = np.bincount((self.hashed >> np.uint64(64 - TABLE_BITS)).astype(np.int64), minlength=1 << TABLE_BITS)
+        self.in_slot, self.slot_start = slots.astype(np.uint8), (np.cumsum(slots) - slots).astype(np.int32)
+        self.goes_on = np.zeros(1 << TABLE_BITS, bool)  # whether a longer piece may begin with a string
+        self.goes_on[beginnings >> np.uint64(64 - TABLE_BITS)] = True
         if len(self.bytes) < 256:
             raise ValueError("the model must be able to spell any byte")
         self.text = [b"" if i not in plain else names[i].replace(SPACE, " ").encode() for i in range(n)]
@@ -138,29 +140,34 @@ class Lattices:
         """Hashes of the strings of ``length`` characters from each place, given those of the strings one shorter."""
         return mixed((before if length > 1 else np.uint64(0)) + (chars[at + length - 1].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
-    def whole_hashes(self, names: list[str]) -> np.ndarray:
-        """The hash of each name, all of them extended by one character at a time."""
+    def whole_hashes(self, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each name, and those of all shorter strings that names begin with."""
         sizes = np.fromiter(map(len, names), np.int64, len(names))
         chars, starts = codes("".join(names)), np.cumsum(sizes) - sizes
-        found, at, h = np.zeros(len(names), np.uint64), np.arange(len(names)), None
+        found, at, h, beginnings = np.zeros(len(names), np.uint64), np.arange(len(names)), None, []
         for length in range(1, self.longest + 1):
             inside = sizes[at] >= length
             at, h = at[inside], h if h is None else h[inside]
             found[at] = h = self.hashes(chars, length, starts[at], h)
-        return found
+            beginnings.append(h[sizes[at] > length])
+        return found, np.concatenate(beginnings)
 
     def matches(self, chars: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The piece of each length from each place, or -1; ``left`` is the number of characters up to the word's end."""
         found = np.full((len(chars), min(self.longest, int(left.max()))), -1, np.int32)
         at, h = np.arange(len(chars)), None
         for length in range(1, found.shape[1] + 1):
-            inside = left[at] >= length
-            at, h = at[inside], h if h is None else h[inside]
             h = self.hashes(chars, length, at, h)
-            maybe = np.flatnonzero(self.table[h >> np.uint64(64 - TABLE_BITS)])
-            entry = np.minimum(np.searchsorted(self.hashed, h[maybe]), len(self.hashed) - 1)
-            real = self.hashed[entry] == h[maybe]
-            found[at[maybe[real]], length - 1] = self.hashed_id[entry[real]]
+            slot = (h >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+            maybe, step = np.flatnonzero(self.in_slot[slot]), 0
+            while len(maybe):
+                entry = self.slot_start[slot[maybe]] + step
+                real = self.hashed[entry] == h[maybe]
+                found[at[maybe[real]], length - 1] = self.hashed_id[entry[real]]
+                step += 1
+                maybe = maybe[~real & (self.in_slot[slot[maybe]] > step)]
+            longer = np.flatnonzero(self.goes_on[slot] & (left[at] > length))
+            at, h = at[longer], h[longer]
         return found
 
     def _add(self, words: list[str]) -> None:
@@ -186,7 +193,8 @@ class Lattices:
 
         # log weight of all ways from a place to its word's end, from the ends backwards; the last entry is the end
         rest = np.zeros(len(chars) + 1)
-        order = np.argsort(left[place], kind="stable")
+        distance = left[place]
+        order = np.argsort(distance.astype(np.uint16) if len(chars) < 1 << 16 or left.max() < 1 << 16 else distance, kind="stable")
         froms, ways_on, gains = place[order], onward[order], weight[order]
         bounds = np.searchsorted(left[froms], np.arange(1, int(left.max()) + 2))
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
