@@ -65,9 +65,9 @@ def tokenize_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def words_to_sentence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentences joined from the one-column-per-word layout (null when no word)."""
     grid = tables.read(spark, sf_dir, "sax_word_grid")
-    cols = [c for c in tables.GRID_COLS if c in grid.columns]
+    cols = tables.numbered_columns(grid, "w")
     joined = F.concat_ws(" ", *[F.col(c) for c in cols])
-    any_word = F.greatest(*[F.col(c).isNotNull().cast("int") for c in cols]) == 1
+    any_word = F.greatest(*[F.col(c).isNotNull().cast("int") for c in cols], F.lit(0), F.lit(0)) == 1
     return grid.select("source_file", "row_idx", F.when(any_word, joined).alias("sentence"))
 
 

@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import GRID_COLS, SAMPLE_COLS
-
 
 def _source_file() -> Column:
     return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
@@ -35,12 +33,17 @@ def _csv(spark: SparkSession, paths: str | list[str], schema: T.StructType, head
     )
 
 
+def _width(spark: SparkSession, paths: str | list[str]) -> int:
+    """Columns beside the index in the widest file, by the header lines (their index column has no name)."""
+    lines = spark.read.text(paths).where(F.col("value").startswith(","))
+    return lines.agg(F.max(F.size(F.split("value", ",")) - 1)).first()[0] or 0
+
+
 def read_series_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Wide numeric series files as ``source_file, row_idx, t000 .. t143`` (short rows padded with nulls)."""
-    schema = T.StructType([T.StructField("row_idx", T.LongType())]
-                          + [T.StructField(c, T.DoubleType()) for c in SAMPLE_COLS])
-    df = _csv(spark, paths, schema)
-    return df.select(_source_file().alias("source_file"), "row_idx", *SAMPLE_COLS)
+    """Wide numeric series files as ``source_file, row_idx, t000, t001, ...``, as wide as the widest file."""
+    columns = [f"t{i:03d}" for i in range(_width(spark, paths))]
+    schema = T.StructType([T.StructField("row_idx", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in columns])
+    return _csv(spark, paths, schema).select(_source_file().alias("source_file"), "row_idx", *columns)
 
 
 def read_labels_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -56,10 +59,10 @@ def read_sentences_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame
 
 
 def read_word_grid_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Stored word files in the one-column-per-word layout as ``source_file, row_idx, w00 .. w31``."""
-    schema = T.StructType([T.StructField("row_idx", T.LongType())]
-                          + [T.StructField(c, T.StringType()) for c in GRID_COLS])
-    return _csv(spark, paths, schema).select(_source_file().alias("source_file"), "row_idx", *GRID_COLS)
+    """Stored word files in the one-column-per-word layout as ``source_file, row_idx, w00, w01, ...``."""
+    columns = [f"w{i:02d}" for i in range(_width(spark, paths))]
+    schema = T.StructType([T.StructField("row_idx", T.LongType())] + [T.StructField(c, T.StringType()) for c in columns])
+    return _csv(spark, paths, schema).select(_source_file().alias("source_file"), "row_idx", *columns)
 
 
 def read_predictions_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -9,24 +9,19 @@ that Catalyst can push through projections) instead of trusting any order.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Number of sample columns ``t000`` .. ``t143`` in the wide series table.
-WIDE_COLUMNS = 144
-#: Number of word columns ``w00`` .. ``w31`` in the one-column-per-word table.
-GRID_COLUMNS = 32
-
+#: Columns that the reference SQL below expects; the jobs take any number of them.
+WIDE_COLUMNS, GRID_COLUMNS = 144, 32
 SAMPLE_COLS = [f"t{i:03d}" for i in range(WIDE_COLUMNS)]
 GRID_COLS = [f"w{i:02d}" for i in range(GRID_COLUMNS)]
 
+#: Tables with fixed columns.  ``series_wide`` and ``sax_word_grid`` are as wide as their longest series.
 SCHEMAS: dict[str, T.StructType] = {
-    "series_wide": T.StructType(
-        [T.StructField("source_file", T.StringType()), T.StructField("row_idx", T.LongType())]
-        + [T.StructField(c, T.DoubleType()) for c in SAMPLE_COLS]
-    ),
     "series_labels": T.StructType([
         T.StructField("source_file", T.StringType()),
         T.StructField("row_idx", T.LongType()),
@@ -37,10 +32,6 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("row_idx", T.LongType()),
         T.StructField("sentence", T.StringType()),
     ]),
-    "sax_word_grid": T.StructType(
-        [T.StructField("source_file", T.StringType()), T.StructField("row_idx", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in GRID_COLS]
-    ),
     "prediction_files": T.StructType([
         T.StructField("source_file", T.StringType()),
         T.StructField("line_no", T.LongType()),
@@ -78,6 +69,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("alphabet_size", T.IntegerType()),
         T.StructField("alphabet", T.StringType()),
     ]),
+    "csv_lines": T.StructType([
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("text", T.StringType()),
+    ]),
     "query_shapes": T.StructType([
         T.StructField("shape_id", T.LongType()),
         T.StructField("name", T.StringType()),
@@ -98,7 +94,7 @@ FILE_KEY = ["dataset", "split", "w", "nb", "a"]
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema, or the stored one if its width varies."""
     path = os.path.join(sf_dir, f"{name}.parquet")
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -155,6 +151,11 @@ def prediction_file_key(col: Column | None = None) -> list[Column]:
     ]
 
 
+def numbered_columns(df: DataFrame, letter: str) -> list[str]:
+    """Columns named ``letter`` and a number, in numeric order (``t000``, ``t001``, ...)."""
+    return sorted((c for c in df.columns if re.fullmatch(f"{letter}[0-9]+", c)), key=lambda c: int(c[1:]))
+
+
 def series_from_wide(wide: DataFrame) -> DataFrame:
     """Canonical series: one ordered array per distinct ``(dataset, split, row_idx)``.
 
@@ -163,8 +164,7 @@ def series_from_wide(wide: DataFrame) -> DataFrame:
     interior nulls.  Exact repeated rows count once; rows of files whose name
     does not follow the numeric pattern are skipped.
     """
-    cols = [c for c in wide.columns if c in set(SAMPLE_COLS)]
-    cols.sort()
+    cols = numbered_columns(wide, "t")
     length = F.greatest(*[F.when(F.col(c).isNotNull(), F.lit(i + 1)) for i, c in enumerate(cols)], F.lit(0))
     keyed = (
         wide.select(*numeric_file_key(), "row_idx", *cols)

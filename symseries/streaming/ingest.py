@@ -1,35 +1,35 @@
 """Streaming ingestion of sensor readings: de-duplicate, quarantine, divert late rows.
 
-The stream reads the readings table as files with a declared schema.  One
-streaming query routes every micro-batch:
-
-* ``late/``: rows received more than 10 minutes after their event time;
-* ``quarantine/``: on-time rows whose value is null, NaN or infinite, with a reason;
-* ``clean/``: on-time finite rows, one per ``reading_id``.
-
-Repeats are removed by the stateful ``dropDuplicatesWithinWatermark`` on
-``reading_id`` (state bounded by the event-time watermark), so repeats in
-later batches and after a restart are dropped too.  Each batch is written to
-a folder named by its batch id with overwrite, so a batch replayed after a
-failure replaces its own output: the sinks are idempotent and the checkpoint
-makes the whole exactly-once.
+The stream reads the readings table as files with a declared schema.  Every
+distinct reading ends up in exactly one of three tables, however old it is:
+
+* ``late``: received more than 10 minutes after its event time;
+* ``quarantine``: on time, with a value that is null, NaN or infinite, and the reason;
+* ``clean``: on time and finite.
+
+Repeats are exact copies, so a copy has the day of the first delivery.  A batch is therefore
+compared with what earlier batches stored for its own days only.  There is no
+watermark behind which a reading could vanish, and no state that grows.
+
+A batch writes one folder named by its id, with overwrite, and reads only
+folders of smaller ids.  Replayed after a failure, it replaces its own output:
+with the checkpoint, each reading is stored exactly once.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import sax
 from ..session import new_output_dir
-from ..sources import tables
+from ..sources import sinks, tables
 
 #: A reading received more than this long after its event time is late.
 LATE_MINUTES = 10
-#: How long a reading id is remembered for de-duplication (covers the latest arrivals).
-DEDUP_WATERMARK = "24 hours"
+#: Columns that ingestion adds to the stored readings, and how it partitions them.
+STORED = "reason string, batch long, kind string, day date"
 
 
 def is_late(received: Column | None = None, ts: Column | None = None) -> Column:
@@ -40,39 +40,44 @@ def is_late(received: Column | None = None, ts: Column | None = None) -> Column:
 
 def readings_stream(spark: SparkSession, source_dir: str, pattern: str = "readings*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """Readings files under ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(tables.SCHEMAS["readings"]).option("pathGlobFilter", pattern)
+    """What matches ``pattern`` in ``source_dir`` as a stream with the declared schema: files, or folders of part files."""
+    reader = spark.readStream.schema(tables.SCHEMAS["readings"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{pattern}")
+
 
+def route(batch: DataFrame) -> DataFrame:
+    """Readings with the table they belong to (``kind``), the ``reason`` of quarantined ones, and their ``day``."""
+    finite = sax.is_finite(F.col("value"))
+    kind = F.when(is_late(), "late").when(finite, "clean").otherwise("quarantine")
+    return batch.withColumn("kind", kind).withColumns({
+        "reason": F.when(F.col("kind") == "quarantine", sax.bad_value_reason(F.col("value"))), "day": F.to_date("ts")})
 
-def route(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clean, quarantine, late) parts of one batch of de-duplicated readings."""
-    late = batch.where(is_late())
-    on_time = batch.where(~is_late())
-    bad = on_time.where(~sax.is_finite(F.col("value")))
-    quarantine = bad.withColumn("reason", sax.bad_value_reason(F.col("value")))
-    clean = on_time.where(sax.is_finite(F.col("value")))
-    return clean, quarantine, late
+
+def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All readings stored by the ingestion so far, with their batch, kind and day."""
+    schema = T.StructType(tables.SCHEMAS["readings"].fields + T.StructType.fromDDL(STORED).fields)
+    if not sinks.exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                  pattern: str = "readings*.parquet", files_per_batch: int | None = None):
     """Start (or resume from ``checkpoint``) the ingestion stream; returns the running query."""
-    stream = (
-        readings_stream(spark, source_dir, pattern, files_per_batch)
-        .withWatermark("ts", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        clean, quarantine, late = route(batch)
-        for name, part in (("clean", clean), ("quarantine", quarantine), ("late", late)):
-            part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+        new = route(batch.dropDuplicates(["reading_id"]))
+        if batch_id:
+            days = [row.day for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+            before = stored_readings(batch.sparkSession, out_dir).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+            new = new.join(before.select("reading_id", "day"), ["reading_id", "day"], "left_anti")
+        new.hint("rebalance", "kind", "day").write.mode("overwrite").partitionBy("kind", "day").parquet(f"{out_dir}/batch={batch_id}")
 
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        readings_stream(spark, source_dir, pattern, files_per_batch)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -80,14 +85,9 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str = "clean") -> DataFrame:
-    """One output table of the ingestion stream (all batches)."""
-    path = f"{out_dir}/{name}"
-    schema = tables.SCHEMAS["readings"]
-    if name == "quarantine":
-        schema = schema.add("reason", "string")
-    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    """One output table of the ingestion (all batches): ``clean``, ``late`` or ``quarantine``."""
+    columns = tables.SCHEMAS["readings"].names + (["reason"] if name == "quarantine" else [])
+    return stored_readings(spark, out_dir).where(F.col("kind") == name).select(*columns)
 
 
 def ingest_readings_stream(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,6 +32,8 @@ from ..sources import tables
 from . import ingest
 
 CFG = R.SENSOR_CFG
+#: How long a reading id is remembered for de-duplication.
+DEDUP_WATERMARK = "24 hours"
 
 WINDOW_SCHEMA = T.StructType([
     T.StructField("device_id", T.LongType()), T.StructField("channel", T.StringType()),
@@ -82,7 +84,7 @@ def clean_stream(spark: SparkSession, source_dir: str, pattern: str, files_per_b
     s = ingest.readings_stream(spark, source_dir, pattern, files_per_batch)
     return (
         s.where(~ingest.is_late())
-        .withWatermark("ts", ingest.DEDUP_WATERMARK)
+        .withWatermark("ts", DEDUP_WATERMARK)
         .dropDuplicatesWithinWatermark(["reading_id"])
         .where(sax.is_finite(F.col("value")))
     )

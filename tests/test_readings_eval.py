@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -125,6 +126,24 @@ def test_ingest_stream_survives_restart(spark):
     assert set(q["reason"]) <= {"null", "nan", "infinite"}
 
 
+def test_ingest_keeps_old_readings_and_reads_part_files(spark):
+    # Made-up readings in three batches; the last one is days older, and repeats come with each.
+    start = dt.datetime(2026, 3, 10, 12)
+    rows = {i: (i, i % 3, "temp", start - dt.timedelta(days=5 * (i >= 200), seconds=i), [1.0, None, math.nan, math.inf][i % 4 if i % 7 == 0 else 0],
+                start - dt.timedelta(days=5 * (i >= 200), seconds=i - (3600 if i % 10 == 0 else 1))) for i in range(300)}
+    base = tempfile.mkdtemp(prefix="ingest-old-")
+    src, out = f"{base}/src", f"file:{base}/out"
+    for n, ids in enumerate([range(100), range(50, 200), [*range(200, 300), *range(20)]]):
+        part = spark.createDataFrame([rows[i] for i in ids], tables.SCHEMAS["readings"])
+        part.repartition(3).write.mode("append").parquet(f"{src}/readings.parquet")
+        ingest.start_ingest(spark, src, out, f"{base}/ckpt", files_per_batch=2).awaitTermination()
+    found = {name: [r.reading_id for r in ingest.read_output(spark, out, name).collect()] for name in ("clean", "late", "quarantine")}
+    late = {i for i in rows if i % 10 == 0}
+    bad = {i for i in rows if i % 7 == 0 and i % 4} - late
+    assert {name: sorted(ids) for name, ids in found.items()} == {"clean": sorted(set(rows) - late - bad), "late": sorted(late), "quarantine": sorted(bad)}
+    assert ingest.read_output(spark, f"file:{base}/none").count() == 0
+
+
 def test_window_word_stream_resumes_without_loss_or_repeats(spark):
     from symseries.streaming import window_words
 
