@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Default number of documents per block (per side).
-BLOCK_SIZE = 512
+#: Default number of documents per block (per side).  Copies of a side fall as the blocks grow; a task
+#: holds about 32 MB for the distances of a pair of blocks, and as much for a slice of each side's features.
+BLOCK_SIZE = 2048
 #: Series per block for dense distances (block pairs hold ``block^2 * length`` values).
 DENSE_BLOCK_SIZE = 64
 #: Decimal places of squared distances when ordering neighbours.
@@ -139,18 +140,34 @@ def _block_topk(qdf: pd.DataFrame, cdf: pd.DataFrame, k: int, unit_norm: bool, e
     cpos = pd.Series(np.arange(len(cids)), index=cids)
     qe = qdf[qdf["_f"].notna()]
     ce = cdf[cdf["_f"].notna()]
-    dots = np.zeros((len(qids), len(cids)))
-    if not qe.empty and not ce.empty:
-        m = qe[["_id", "_f", "_v"]].merge(ce[["_id", "_f", "_v"]], on="_f", suffixes=("_q", "_c"))
-        if not m.empty:
-            prod = m["_v_q"].to_numpy() * m["_v_c"].to_numpy()
-            np.add.at(dots, (qpos[m["_id_q"].to_numpy()].to_numpy(), cpos[m["_id_c"].to_numpy()].to_numpy()), prod)
+    dots = _dot_products(qe, ce, qpos, cpos)
     qn = _norms(qe, qpos, len(qids), unit_norm)
     cn = _norms(ce, cpos, len(cids), unit_norm)
     d2 = qn[:, None] + cn[None, :] - 2.0 * dots
     return _topk_frame(d2, qids, cids, k, exclude_self)
 
 
+def _dot_products(qe: pd.DataFrame, ce: pd.DataFrame, qpos: pd.Series, cpos: pd.Series) -> np.ndarray:
+    """Products of all pairs, as matrix products over slices of the features that both sides have."""
+    dots = np.zeros((len(qpos), len(cpos)))
+    codes, names = pd.factorize(pd.concat([qe["_f"], ce["_f"]], ignore_index=True))
+    sides = []
+    for entries, pos, own in ((qe, qpos, codes[: len(qe)]), (ce, cpos, codes[len(qe):])):
+        sides.append((pos.reindex(entries["_id"].to_numpy()).to_numpy(), own, entries["_v"].to_numpy(dtype=float), len(pos)))
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    column = np.full(len(names), -1)
+    column[common] = np.arange(len(common))
+    for start in range(0, len(common), BLOCK_SIZE):
+        width = min(BLOCK_SIZE, len(common) - start)
+        dense = []
+        for rows, own, values, n in sides:
+            at = column[own] - start
+            inside = (at >= 0) & (at < width)
+            dense.append(np.bincount(rows[inside] * width + at[inside], values[inside], n * width).reshape(n, width))
+        dots += dense[0] @ dense[1].T
+    return dots
+
+
 def _norms(entries: pd.DataFrame, pos: pd.Series, n: int, unit_norm: bool) -> np.ndarray:
     out = np.zeros(n)
     if entries.empty:
@@ -223,8 +240,8 @@ def knn_dense(queries: DataFrame, cands: DataFrame, group: list[str], k: int, *,
             y = np.vstack([np.asarray(v, dtype=float) for v in cdf["_x"]])
             d2 = ((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2)
         else:
-            d2 = dtw_matrix([np.asarray(v, dtype=float) for v in qdf["_x"]],
-                            [np.asarray(v, dtype=float) for v in cdf["_x"]], band)
+            d2, _ = nearest_dtw([np.asarray(v, dtype=float) for v in qdf["_x"]],
+                                [np.asarray(v, dtype=float) for v in cdf["_x"]], band, k)
         return _topk_frame(d2, qids, cids, k, False)
 
     keys = group + ["_qb", "_cb"]
@@ -243,53 +260,86 @@ def knn_dense(queries: DataFrame, cands: DataFrame, group: list[str], k: int, *,
     )
 
 
-def dtw_matrix(xs: list[np.ndarray], ys: list[np.ndarray], band: int) -> np.ndarray:
-    """Squared banded DTW cost of every pair (``inf`` when lengths differ by more than ``band``).
+def _padded(series: list[np.ndarray], length: int) -> np.ndarray:
+    out = np.full((len(series), length), np.nan)
+    for row, values in enumerate(series):
+        out[row, : len(values)] = values
+    return out
+
+
+def dtw_bounds(x: np.ndarray, series: np.ndarray, sizes: np.ndarray, band: int) -> np.ndarray:
+    """Lower bounds of the squared DTW cost between ``x`` and each row of ``series`` (filled up with NaN).
+
+    Both ends are aligned with each other.  Every other point of ``x`` is aligned with a point at most
+    ``band`` places away, so it costs at least its distance from the range of
+    those points (Keogh's envelope).
+    """
+    n, length = len(x), series.shape[1]
+    wide = np.full((len(series), max(n, length) + 2 * band), np.nan)
+    wide[:, band : band + length] = series
+    around = np.lib.stride_tricks.sliding_window_view(wide, 2 * band + 1, axis=1)[:, :n]
+    with np.errstate(invalid="ignore"):
+        low, high = np.fmin.reduce(around, axis=2), np.fmax.reduce(around, axis=2)
+        outside = np.nan_to_num(np.maximum(np.maximum(low - x, x - high), 0.0)) ** 2
+    first, last = (x[0] - series[:, 0]) ** 2, (x[-1] - series[np.arange(len(series)), sizes - 1]) ** 2
+    if n == 1:
+        return np.maximum(first, last)
+    return outside[:, 1:-1].sum(axis=1) + first + np.where(sizes > 1, last, 0.0)
+
+
+def dtw_costs(xs: np.ndarray, ys: np.ndarray, nx: np.ndarray, ny: np.ndarray, band: int, limits: np.ndarray) -> np.ndarray:
+    """Squared banded DTW cost of row pairs, ``inf`` once a pair must cost more than its limit.
 
     ``D(i, j) = (x_i - y_j)^2 + min(D(i-1, j), D(i, j-1), D(i-1, j-1))`` for
-    ``|i - j| <= band``; the recursion runs row by row, vectorized over all
-    pairs of the block.
+    ``|i - j| <= band``, row by row and for all pairs at once.
     """
-    nq, nc = len(xs), len(ys)
-    out = np.full((nq, nc), np.inf)
-    if nq == 0 or nc == 0:
-        return out
-    qi, ci = np.meshgrid(np.arange(nq), np.arange(nc), indexing="ij")
-    qi, ci = qi.reshape(-1), ci.reshape(-1)
-    lx = np.array([len(v) for v in xs])[qi]
-    ly = np.array([len(v) for v in ys])[ci]
-    ok = (np.abs(lx - ly) <= band) & (lx > 0) & (ly > 0)
-    qi, ci, lx, ly = qi[ok], ci[ok], lx[ok], ly[ok]
-    if len(qi) == 0:
-        return out
-    lmax = int(max(max(len(v) for v in xs), max(len(v) for v in ys)))
-    X = np.full((len(xs), lmax), np.nan)
-    Y = np.full((len(ys), lmax), np.nan)
-    for r, v in enumerate(xs):
-        X[r, : len(v)] = v
-    for r, v in enumerate(ys):
-        Y[r, : len(v)] = v
-    P = len(qi)
-    prev = np.full((P, lmax), np.inf)
-    result = np.full(P, np.inf)
-    for i in range(lmax):
-        cur = np.full((P, lmax), np.inf)
-        xi = X[qi, i]
-        lo, hi = max(0, i - band), min(lmax - 1, i + band)
-        for j in range(lo, hi + 1):
-            cost = (xi - Y[ci, j]) ** 2
-            if i == 0 and j == 0:
-                best = np.zeros(P)
-            else:
-                best = prev[:, j].copy()
-                if j > 0:
-                    best = np.minimum(best, cur[:, j - 1])
-                    best = np.minimum(best, prev[:, j - 1])
-            valid = (i < lx) & (j < ly)
-            cur[:, j] = np.where(valid, cost + best, np.inf)
-        done = lx - 1 == i
-        if done.any():
-            result[done] = cur[done, ly[done] - 1]
-        prev = cur
-    out[qi, ci] = result
-    return out
+    result, alive = np.full(len(xs), np.inf), np.arange(len(xs))
+    x, y, length = xs.T.copy(), ys.T.copy(), ys.shape[1]
+    previous = np.full((length, len(alive)), np.inf)
+    for i in range(int(nx.max(initial=0))):
+        current = np.full((length, len(alive)), np.inf)
+        for j in range(max(0, i - band), min(length, i + band + 1)):
+            best = previous[j] if i else np.full(len(alive), 0.0 if j == 0 else np.inf)
+            if j:
+                best = np.minimum(best, current[j - 1])
+                best = np.minimum(best, previous[j - 1]) if i else best
+            cost = (x[i] - y[j]) ** 2 + best
+            current[j] = np.where(np.isnan(cost), np.inf, cost)
+        done = nx[alive] == i + 1
+        result[alive[done]] = current[ny[alive[done]] - 1, np.flatnonzero(done)]
+        going = ~done & (current.min(axis=0) <= limits[alive])
+        if going.sum() < 0.8 * len(alive):  # copying costs time, so a few given up go on
+            alive, x, y, current = alive[going], x[:, going], y[:, going], current[:, going]
+        previous = current
+    return result
+
+
+def nearest_dtw(xs: list[np.ndarray], ys: list[np.ndarray], band: int, k: int) -> tuple[np.ndarray, int]:
+    """Squared costs of every pair that can be among the ``k`` cheapest of its ``x``, ``inf`` for others; and their number.
+
+    Candidates are visited by rising lower bound, a few more each time, until the bound
+    of the next one exceeds the ``k``-th cost found.  Pairs whose lengths differ by more than ``band`` are left out.
+    """
+    costs, computed = np.full((len(xs), len(ys)), np.inf), 0
+    if not xs or not ys:
+        return costs, computed
+    length = max(map(len, [*xs, *ys]))
+    x, y = _padded(xs, length), _padded(ys, length)
+    nx, ny = np.array([*map(len, xs)]), np.array([*map(len, ys)])
+    bounds = np.full(costs.shape, np.inf)
+    for i, values in enumerate(xs):
+        fits = np.flatnonzero((np.abs(ny - nx[i]) <= band) & (ny > 0) & (nx[i] > 0))
+        if len(fits):
+            bounds[i, fits] = dtw_bounds(values, y[fits], ny[fits], band)
+    order, start, count = np.argsort(bounds, axis=1, kind="stable"), 0, k
+    while start < len(ys):
+        kth = np.partition(costs, min(k, len(ys)) - 1, axis=1)[:, min(k, len(ys)) - 1] * (1 + 1e-9) + 10.0**-DIST_DIGITS
+        chosen = order[:, start : start + count]
+        next_bounds = np.take_along_axis(bounds, chosen, axis=1)
+        rows, places = np.nonzero((next_bounds <= kth[:, None]) & np.isfinite(next_bounds))
+        if not len(rows):
+            break
+        columns = chosen[rows, places]
+        costs[rows, columns] = dtw_costs(x[rows], y[columns], nx[rows], ny[columns], band, kth[rows])
+        start, count, computed = start + count, 2 * count, computed + len(rows)
+    return costs, computed

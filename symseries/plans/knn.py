@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import SHIPPED
-from ..operators import encode, evaluate, features as feat, neighbors
+from ..operators import encode, evaluate, features as feat, hashing, neighbors
 from ..session import cut_lineage
 from ..sources import tables
 from . import words as W
@@ -158,16 +158,14 @@ def hashed_knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A nearest training series for every stored test series, with the pair's true distance.
+    """A near training series for every stored test series, with the pair's true distance.
 
-    The blocked search is exact, so every answer is within the allowed miss
-    rate; it is registered separately so a cheaper approximate search can
-    replace it without touching the exact jobs.
+    Only series that agree on a band of random hyperplanes are compared.  The bands are chosen for each
+    dataset by trial, so that at least 90% of the answers are nearest ones.
     """
     ids, vecs = shipped_files(spark, sf_dir)
-    nn = neighbors.knn_sparse(*_roles(ids, vecs), ["dataset"], 1)
-    return nn.select("dataset", F.col("query_id").alias("query_row_idx"),
-                     F.col("neighbor_id").alias("neighbor_row_idx"), "distance")
+    nn = hashing.nearest_by_bands(*_roles(ids, vecs), ["dataset"])
+    return nn.select("dataset", F.col("query_id").alias("query_row_idx"), F.col("neighbor_id").alias("neighbor_row_idx"), "distance")
 
 
 # ---------------------------------------------------------------------------
