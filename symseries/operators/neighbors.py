@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 #: Default number of documents per block (per side).  Copies of a side fall as the blocks grow; a task
 #: holds about 32 MB for the distances of a pair of blocks, and as much for a slice of each side's features.
 BLOCK_SIZE = 2048
-#: Series per block for dense distances (block pairs hold ``block^2 * length`` values).
-DENSE_BLOCK_SIZE = 64
+#: Series per block for dense distances, and values that are compared at once.
+DENSE_BLOCK_SIZE, DENSE_VALUES = 512, 1 << 22
 #: Decimal places of squared distances when ordering neighbours.
 DIST_DIGITS = 9
 
@@ -238,7 +238,8 @@ def knn_dense(queries: DataFrame, cands: DataFrame, group: list[str], k: int, *,
         if metric == "euclidean":
             x = np.vstack([np.asarray(v, dtype=float) for v in qdf["_x"]])
             y = np.vstack([np.asarray(v, dtype=float) for v in cdf["_x"]])
-            d2 = ((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2)
+            rows = max(1, DENSE_VALUES // y.size)
+            d2 = np.vstack([((x[i : i + rows, None, :] - y[None, :, :]) ** 2).sum(axis=2) for i in range(0, len(x), rows)])
         else:
             d2, _ = nearest_dtw([np.asarray(v, dtype=float) for v in qdf["_x"]],
                                 [np.asarray(v, dtype=float) for v in cdf["_x"]], band, k)
