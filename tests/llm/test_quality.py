@@ -6,7 +6,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from symseries.llm.quality import judge, keep_good
+import numpy as np
+
+from symseries.llm.quality import FLOOR, GROUP, HALF_TO_ALL, VECTOR, judge, keep_good, ordinary_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -59,3 +61,35 @@ def test_labelled_documents(spark, data_root):
     for quality in (0, 1):
         kept = [r.kept for r in judged if labels.get(r.doc_id) == quality]
         assert len(kept) > 20 and abs(sum(kept) / len(kept) - quality) < 0.02
+
+
+def plain_mcd(rows, rng):
+    """The smallest log determinant over many random starts, each followed until it settles."""
+    best = np.inf
+    for _ in range(60):
+        half = rows[rng.choice(len(rows), 6, replace=False)]
+        last = np.inf
+        while True:
+            mean = half.mean(axis=0)
+            cov = HALF_TO_ALL * np.cov(half.T, bias=True) + np.diag(np.square(FLOOR))
+            det = np.linalg.slogdet(cov)[1]
+            if len(half) > 6:  # the few rows of the start don't count
+                if det >= last - 1e-9:
+                    break
+                last = det
+            far = np.einsum("ij,jk,ik->i", rows - mean, np.linalg.inv(cov), rows - mean)
+            half = rows[np.argsort(far)[: len(rows) // 2]]
+        best = min(best, last)
+    return best
+
+
+def test_estimates_reach_the_smallest_determinant(spark):
+    rng = np.random.default_rng(6)
+    mix = np.array([[1, 0.5, 0, 0], [0, 1, 0.3, 0], [0, 0, 1, -0.6], [0, 0, 0, 1]])
+    groups = {"a": rng.standard_normal((6000, 4)) @ mix, "b": np.vstack([rng.standard_normal((6000, 4)) @ mix.T, rng.standard_normal((3000, 4)) * 0.3 + 9])}
+    rows = [("en", g, *map(float, row)) for g, m in groups.items() for row in m]
+    found = ordinary_documents(spark.createDataFrame(rows, [*GROUP, *VECTOR])).collect()
+    assert len(found) == 2
+    for r in found:
+        assert abs(r.log_det - plain_mcd(groups[r[GROUP[1]]], rng)) < 0.1
+        assert abs(np.array([r.m_0, r.m_1, r.m_2, r.m_3])).max() < 0.2
