@@ -33,7 +33,9 @@ GROUP = ["group_lang", "group_source"]
 #: First distances, from how many deviations ``z`` each statistic lies off its median: by all, by the farthest, and by their sum.
 STARTS = [lambda z: " + ".join(f"{x} * {x}" for x in z), lambda z: f"greatest({', '.join(z)})", " + ".join]
 #: A determinant that falls by less than this share counts as settled.
-SETTLED = 0.001
+SETTLED = 0.01
+#: Up to so many words, the part of a hash that fits beside a position (49 bits) tells windows apart.
+SHORT_TEXT = (1 << 15) - 1
 #: Covariance of the nearest half of a four-dimensional normal sample, times this, is that of the sample.
 HALF_TO_ALL = 2.11
 #: A group counts this many average documents of its language as its own, and a language as many of all.
@@ -49,7 +51,8 @@ def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
     Each window becomes one number: as much of its hash as fits above, its position below.  After
-    sorting, windows that may be equal are neighbours, and only their whole hashes are compared.
+    sorting, equal windows are neighbours, so the work is that of a sort.  In long texts
+    less of the hash fits, and the whole hashes of such neighbours are compared too.
     """
 
     def among(w: Column) -> Column:
@@ -69,7 +72,7 @@ def repeated_words(words: Column) -> Column:
 
         equal = bind(F.sort_array(F.transform(again, whole)), lambda a: F.filter(a, lambda x, i: (
             F.coalesce(x["hash"] == F.get(a, i - 1)["hash"], F.lit(False)) | F.coalesce(x["hash"] == F.get(a, i + 1)["hash"], F.lit(False)))))
-        places = F.sort_array(F.transform(equal, lambda x: x["at"]))
+        places = F.sort_array(F.when(F.size(w) <= SHORT_TEXT, F.transform(again, lambda x: x.bitwiseAND(low))).otherwise(F.transform(equal, lambda x: x["at"])))
         start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("total"))
         return F.aggregate(places, start, lambda a, p: F.struct(p.alias("last"), (a["total"] + F.least(F.lit(3).cast("long"), p - a["last"])).alias("total")),
                            lambda a: a["total"])
@@ -159,7 +162,7 @@ def ordinary_documents(rows: DataFrame) -> DataFrame:
     far = deviations.selectExpr(*rows.columns, f"posexplode(array({first})) AS (start, far)")
     found = None
     while True:
-        half = stored(far.groupBy(*GROUP, "start").agg(F.percentile_approx("far", 0.5, 1000).alias("half")), "quality-half")
+        half = far.groupBy(*GROUP, "start").agg(F.percentile_approx("far", 0.5, 1000).alias("half"))
         new = stored(estimates(far.join(half, [*GROUP, "start"]).where("far <= half")), "quality-estimates")
         if found is not None:
             before = found.select(*GROUP, "start", F.col("log_det").alias("before"))

@@ -60,3 +60,13 @@ def test_association_rules_match_brute_force(spark, sf001):
             ante = sum(1 for x in t if a in x)
             if both >= need and both / ante >= 0.6:
                 assert (d, s, (a,), b) in got
+
+
+@pytest.mark.parametrize("series, both", [(283, 29), (295, 30), (562, 57)])
+def test_rules_exactly_at_the_least_support(spark, series, both):
+    # Made-up sentences: one pair of words in just a tenth of the series, and words of their own in the others.
+    folder = tempfile.mkdtemp(prefix="rules-")
+    rows = [("dataset1/train_sax_w10_nb5_v4.csv", i, "AAAAA BBBBB" if i < both else "CDCDC") for i in range(series)]
+    spark.createDataFrame(rows, "source_file string, row_idx long, sentence string").write.parquet(f"{folder}/sax_sentences.parquet")
+    rules = {(tuple(r.antecedent), r.consequent): r.support for r in mining.pattern_associations(spark, folder).collect()}
+    assert rules == {(("AAAAA",), "BBBBB"): pytest.approx(both / series), (("BBBBB",), "AAAAA"): pytest.approx(both / series)}
