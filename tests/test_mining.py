@@ -1,4 +1,5 @@
 import itertools
+import tempfile
 from collections import defaultdict
 
 import numpy as np
