@@ -191,8 +191,8 @@ def points_to_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select("reading_id", *CHANNEL, "pos", "word_idx", "word")
 
 
-def multichannel_words(r: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-channel words on aligned steps, device summary).
+def aligned_points(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings at aligned steps as ``device_id, channel, pos, value``, device summary).
 
     A step is a distinct ``ts`` of a device kept only when every channel of
     the device has exactly one finite reading there.
@@ -206,12 +206,17 @@ def multichannel_words(r: DataFrame) -> tuple[DataFrame, DataFrame]:
                        & (F.col("_ok") == 1)).select("device_id", "ts")
     kept = ordered.row_positions(kept, ["device_id"], ["ts"], _bucket(), "pos")
     pts = r.join(kept, ["device_id", "ts"], "inner").select(*CHANNEL, "pos", "value")
-    words = window_words(pts, CHANNEL)
     n_steps = kept.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_steps"))
     summary = nch.join(n_steps, "device_id", "left").select(
         "device_id", "n_channels", F.coalesce("n_steps", F.lit(0)).cast("long").alias("n_steps")
     )
-    return words, summary
+    return pts, summary
+
+
+def multichannel_words(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(per-channel words on aligned steps, device summary); see ``aligned_points``."""
+    points, summary = aligned_points(r)
+    return window_words(points, CHANNEL), summary
 
 
 def sax_multichannel(spark: SparkSession, sf_dir: str) -> DataFrame:
