@@ -44,7 +44,7 @@ def readings_stream(spark: SparkSession, source_dir: str, pattern: str = "readin
     reader = spark.readStream.schema(tables.SCHEMAS["readings"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{source_dir}/{pattern}")
+    return reader.parquet(f"{source_dir}/{{{pattern}}}")  # in braces, as a path without a pattern must be a folder
 
 
 def route(batch: DataFrame) -> DataFrame:

@@ -144,6 +144,14 @@ def test_ingest_keeps_old_readings_and_reads_part_files(spark):
     assert ingest.read_output(spark, f"file:{base}/none").count() == 0
 
 
+def test_ingest_job_reads_a_single_file(spark, sf0001):
+    from symseries.functions import sax
+    rows = tables.read(spark, sf0001, "readings").dropDuplicates(["reading_id"])
+    wanted = rows.where(~ingest.is_late() & sax.is_finite(F.col("value")))
+    found = ingest.ingest_readings_stream(spark, sf0001)
+    assert found.count() == wanted.count() > 0 and found.exceptAll(wanted.select(found.columns)).isEmpty()
+
+
 def test_window_word_stream_resumes_without_loss_or_repeats(spark):
     from symseries.streaming import window_words
 
