@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ..config import SHIPPED, SaxConfig, cut_points
+from ..config import SHIPPED, cut_points
 from ..functions import sax
 from ..operators import encode, settings
 from ..sources import tables
@@ -222,16 +222,6 @@ def sax_fixed_length(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def encoded_sentences(series: DataFrame, cfg: SaxConfig = SHIPPED) -> DataFrame:
-    """Accepted series with their sentence (null when wordless) and the setting as columns."""
-    return encode.series_words(series, cfg).select(
-        *KEY,
-        F.lit(cfg.window).alias("w"), F.lit(cfg.stride).alias("s"),
-        F.lit(cfg.nbins).alias("nb"), F.lit(cfg.size).alias("a"),
-        encode.sentence(F.col("words")).alias("sentence"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Independent SQL (DuckDB) stating what each job returns; the tests compare
 # ---------------------------------------------------------------------------
