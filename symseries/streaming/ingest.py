@@ -63,21 +63,22 @@ def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out_dir)
 
 
+def store_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the readings of one micro-batch that no earlier batch had, replacing what this batch stored before."""
+    new = route(batch.dropDuplicates(["reading_id"]))
+    if batch_id:
+        days = [row.day for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+        before = stored_readings(batch.sparkSession, out_dir).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+        new = new.join(before.select("reading_id", "day"), ["reading_id", "day"], "left_anti")
+    new.hint("rebalance", "kind", "day").write.mode("overwrite").partitionBy("kind", "day").parquet(f"{out_dir}/batch={batch_id}")
+
+
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                  pattern: str = "readings*.parquet", files_per_batch: int | None = None):
     """Start (or resume from ``checkpoint``) the ingestion stream; returns the running query."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = route(batch.dropDuplicates(["reading_id"]))
-        if batch_id:
-            days = [row.day for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
-            before = stored_readings(batch.sparkSession, out_dir).where((F.col("batch") < batch_id) & F.col("day").isin(days))
-            new = new.join(before.select("reading_id", "day"), ["reading_id", "day"], "left_anti")
-        new.hint("rebalance", "kind", "day").write.mode("overwrite").partitionBy("kind", "day").parquet(f"{out_dir}/batch={batch_id}")
-
     return (
         readings_stream(spark, source_dir, pattern, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: store_batch(batch, batch_id, out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,128 +1,109 @@
 """Streaming SAX words of sensor channels, and streaming classification of those windows.
 
-Readings are filtered (late, repeated, non-finite) and then kept per
-``(device_id, channel)`` in ``applyInPandasWithState``: the state holds the
-readings not yet part of a word (fewer than 16 after each batch) and the next
-word index.  Each batch sorts a channel's pending readings by
-``(ts, reading_id)`` and emits every complete window of 16; the word itself
-is computed afterwards by the JVM SAX expression, not in Python.
-
-The file sink with a checkpoint makes the output exactly-once across
-restarts.  A reading delayed across a batch boundary behind readings of a
-later event time would be placed after them; readings more than 10 minutes
-late are dropped before this step, which bounds that case.
+Each micro-batch is ingested first (see :mod:`symseries.streaming.ingest`), so
+repeats, late readings and bad values are set aside.  A channel's clean readings,
+ordered by ``(ts, reading_id)``, are cut into windows of 16.  A reading that
+arrives behind readings of a later time moves every window after it, so a batch cuts each channel anew
+from its earliest new reading on, and stores the windows that changed as a new version.
+
+However readings are dealt into batches, the latest versions equal the
+windows of the whole table.  Every 256th window is a mark with its first reading.
+A batch counts on from the last mark before its new readings, so it reads
+little of a channel's past.  Channels are cut by hours, so none has to fit into one task.
+
+A batch writes one folder named by its id, with overwrite, and reads versions of
+smaller ids only.  With the checkpoint, a restart neither loses nor repeats a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import sax
 from ..operators import features as feat
+from ..operators import ordered
 from ..plans import readings as R
-from ..session import new_output_dir
-from ..sources import tables
+from ..session import cut_lineage, new_output_dir
+from ..sources import sinks, tables
 from . import ingest
 
 CFG = R.SENSOR_CFG
-#: How long a reading id is remembered for de-duplication.
-DEDUP_WATERMARK = "24 hours"
-
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("channel", T.StringType()),
-    T.StructField("word_idx", T.LongType()), T.StructField("start_ts", T.TimestampType()),
-    T.StructField("end_ts", T.TimestampType()), T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("next_idx", T.LongType()),
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("rid", T.ArrayType(T.LongType())),
-    T.StructField("val", T.ArrayType(T.DoubleType())),
-])
-
-
-def _cut_windows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    device_id, channel = key
-    if state.exists:
-        next_idx, ts0, rid0, val0 = state.get
-        ts0, rid0, val0 = list(ts0), list(rid0), list(val0)
-    else:
-        next_idx, ts0, rid0, val0 = 0, [], [], []
-    frames = [pd.DataFrame({"ts": pd.Series(ts0, dtype="int64"), "rid": pd.Series(rid0, dtype="int64"),
-                            "val": pd.Series(val0, dtype="float64")})]
-    for b in batches:
-        frames.append(pd.DataFrame({
-            "ts": b["ts"].astype("int64") // 1000 if np.issubdtype(b["ts"].dtype, np.datetime64)
-            else b["ts"].astype("int64"),
-            "rid": b["reading_id"].astype("int64"), "val": b["value"].astype("float64"),
-        }))
-    pending = pd.concat(frames, ignore_index=True).sort_values(["ts", "rid"], kind="stable")
-    w = CFG.window
-    full = len(pending) // w
-    rows = []
-    for i in range(full):
-        chunk = pending.iloc[i * w:(i + 1) * w]
-        rows.append((device_id, channel, next_idx + i, int(chunk["ts"].iloc[0]), int(chunk["ts"].iloc[-1]),
-                     chunk["val"].tolist()))
-    rest = pending.iloc[full * w:]
-    state.update((next_idx + full, rest["ts"].tolist(), rest["rid"].tolist(), rest["val"].tolist()))
-    out = pd.DataFrame(rows, columns=["device_id", "channel", "word_idx", "start_ts", "end_ts", "values"])
-    out["start_ts"] = pd.to_datetime(out["start_ts"], unit="us", utc=True)
-    out["end_ts"] = pd.to_datetime(out["end_ts"], unit="us", utc=True)
-    yield out
-
-
-def clean_stream(spark: SparkSession, source_dir: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """On-time, finite, de-duplicated readings as a stream."""
-    s = ingest.readings_stream(spark, source_dir, pattern, files_per_batch)
-    return (
-        s.where(~ingest.is_late())
-        .withWatermark("ts", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .where(sax.is_finite(F.col("value")))
-    )
-
-
-def window_stream(spark: SparkSession, source_dir: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of completed windows with their SAX word."""
-    windows = (
-        clean_stream(spark, source_dir, pattern, files_per_batch)
-        .select("device_id", "channel", "ts", "reading_id", "value")
-        .groupBy("device_id", "channel")
-        .applyInPandasWithState(_cut_windows, WINDOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-    return windows.select(
-        "device_id", "channel", "word_idx", "start_ts", "end_ts",
-        sax.window_word("values", CFG.window, CFG.nbins, CFG.cuts, CFG.alphabet).alias("word"),
-    )
-
+WINDOW_KEY = [*R.CHANNEL, "word_idx"]
+#: Stored versions of windows.  The last window of a channel may still lack readings; it has no word then.
+VERSIONS = ("device_id long, channel string, word_idx long, start_ts timestamp, start_id long, end_ts timestamp, "
+            "word string, batch long, mark boolean")
+#: Windows from one mark to the next.
+MARK_EVERY = 256
+
+
+def stored_versions(spark: SparkSession, windows_dir: str) -> DataFrame:
+    """Every version of every window that the batches have stored so far."""
+    if not sinks.exists(spark, windows_dir):
+        return spark.createDataFrame([], VERSIONS)
+    return spark.read.schema(VERSIONS).parquet(windows_dir)
+
+
+def latest(versions: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of the last batch for each ``key``."""
+    rest = [c for c in versions.columns if c not in key]
+    return versions.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch").alias("_v")).select(*key, "_v.*")
+
+
+def cut_batch(spark: SparkSession, readings_dir: str, windows_dir: str, batch_id: int) -> DataFrame:
+    """Store the windows that the readings of batch ``batch_id`` complete or change, and return the complete ones."""
+    clean = ingest.stored_readings(spark, readings_dir).where((F.col("kind") == "clean") & (F.col("batch") <= batch_id))
+    place = F.struct("ts", "reading_id")
+    first = clean.where(F.col("batch") == batch_id).groupBy(*R.CHANNEL).agg(F.min(place).alias("first"))
+    marks = latest(stored_versions(spark, windows_dir).where(F.col("mark") & (F.col("batch") < batch_id)), WINDOW_KEY).select(
+        *WINDOW_KEY, F.struct(F.col("start_ts").alias("ts"), F.col("start_id").alias("reading_id")).alias("start"))
+    before = marks.join(first, R.CHANNEL).where("start <= first").groupBy(*R.CHANNEL).agg(F.max(F.struct("word_idx", "start")).alias("m"))
+    # Without a mark before it, the first new reading is the first of its channel.
+    cuts = cut_lineage(first.join(before, R.CHANNEL, "left").select(
+        *R.CHANNEL, "first", F.coalesce("m.start", "first").alias("since"), F.coalesce("m.word_idx", F.lit(0)).alias("base")))
+    oldest = cuts.agg(F.min(F.to_date("since.ts"))).first()[0]
+    changed = clean.where(F.col("day") >= F.lit(oldest)).join(cuts, R.CHANNEL).where(place >= F.col("since"))
+    placed = ordered.row_positions(changed, R.CHANNEL, ["ts", "reading_id"], ordered.time_bucket(F.col("ts")))
+    windows = placed.groupBy(*R.CHANNEL, "first", F.expr(f"base + pos div {CFG.window}").alias("word_idx")).agg(
+        F.array_sort(F.collect_list(F.struct("ts", "reading_id", "value"))).alias("p"), F.max(place).alias("last"))
+    word = sax.window_word("values", CFG.window, CFG.nbins, CFG.cuts, CFG.alphabet)
+    (windows.where("last >= first").withColumn("values", F.col("p.value")).select(
+        *WINDOW_KEY, F.col("p")[0]["ts"].alias("start_ts"), F.col("p")[0]["reading_id"].alias("start_id"), F.col("last.ts").alias("end_ts"),
+        F.when(F.size("values") == CFG.window, word).alias("word"), (F.col("word_idx") % MARK_EVERY == 0).alias("mark"))
+     .write.mode("overwrite").partitionBy("mark").parquet(f"{windows_dir}/batch={batch_id}"))
+    return stored_versions(spark, windows_dir).where((F.col("batch") == batch_id) & F.col("word").isNotNull())
+
+
+def start_window_words(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, pattern: str = "readings*.parquet",
+                       files_per_batch: int | None = None, then=None):
+    """Start (or resume) the window-word stream; it stores ``readings`` and ``windows`` in ``out_dir``.
+
+    ``then(windows, batch_id)`` is called with the new and changed windows of each batch.
+    """
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        ingest.store_batch(batch, batch_id, f"{out_dir}/readings")
+        windows = cut_batch(batch.sparkSession, f"{out_dir}/readings", f"{out_dir}/windows", batch_id)
+        if then:
+            then(windows, batch_id)
 
-def start_window_words(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                       pattern: str = "readings*.parquet", files_per_batch: int | None = None):
-    """Start (or resume) the window-word stream into a Parquet table at ``out_path``."""
     return (
-        window_stream(spark, source_dir, pattern, files_per_batch)
-        .writeStream.format("parquet").option("path", out_path)
-        .option("checkpointLocation", checkpoint).outputMode("append")
+        ingest.readings_stream(spark, source_dir, pattern, files_per_batch)
+        .writeStream.foreachBatch(cut).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
 
+def read_words(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every complete window in its latest version."""
+    return latest(stored_versions(spark, f"{out_dir}/windows"), WINDOW_KEY).where("word IS NOT NULL").select(
+        *WINDOW_KEY, "start_ts", "end_ts", "word")
+
+
 def streaming_window_words(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the window-word stream over the readings table and return every emitted window."""
+    """Run the window-word stream over the readings table and return every complete window."""
     out = out_dir or new_output_dir(spark, "window_words")
-    q = start_window_words(spark, sf_dir, f"{out}/words", f"{out}/_checkpoint", pattern="readings.parquet")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/words").select(
-        "device_id", "channel", "word_idx", "start_ts", "end_ts", "word"
-    )
+    start_window_words(spark, sf_dir, out, f"{out}/_checkpoint", pattern="readings.parquet").awaitTermination()
+    return read_words(spark, out)
 
 
 # ---------------------------------------------------------------------------
@@ -177,16 +158,12 @@ def classify_windows(windows: DataFrame, bags: DataFrame, devices: DataFrame) ->
 
 def start_knn_stream(spark: SparkSession, source_dir: str, bags_path: str, devices: DataFrame, out_dir: str,
                      checkpoint: str, pattern: str = "readings*.parquet", files_per_batch: int | None = None):
-    """Classify each micro-batch of new windows against the current training bag table."""
-    def classify_batch(batch: DataFrame, batch_id: int) -> None:
-        bags = batch.sparkSession.read.parquet(bags_path)  # re-read: picks up refreshed bags
-        classify_windows(batch, bags, devices).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    """Classify the new and changed windows of each micro-batch against the current training bag table."""
+    def classify_batch(windows: DataFrame, batch_id: int) -> None:
+        bags = windows.sparkSession.read.parquet(bags_path)  # re-read: picks up refreshed bags
+        classify_windows(windows, bags, devices).write.mode("overwrite").parquet(f"{out_dir}/classified/batch={batch_id}")
 
-    return (
-        window_stream(spark, source_dir, pattern, files_per_batch)
-        .writeStream.foreachBatch(classify_batch).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    return start_window_words(spark, source_dir, out_dir, checkpoint, pattern, files_per_batch, classify_batch)
 
 
 def streaming_knn_classify(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -194,9 +171,6 @@ def streaming_knn_classify(spark: SparkSession, sf_dir: str, out_dir: str | None
     out = out_dir or new_output_dir(spark, "streaming_knn")
     build_training_bags(spark, sf_dir, f"{out}/train_bags")
     devices = tables.read(spark, sf_dir, "devices")
-    q = start_knn_stream(spark, sf_dir, f"{out}/train_bags", devices, f"{out}/classified", f"{out}/_checkpoint",
-                         pattern="readings.parquet")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/classified").select(
-        "device_id", "channel", "word_idx", "word", "neighbor_device_id", "distance", "prediction"
-    )
+    start_knn_stream(spark, sf_dir, f"{out}/train_bags", devices, out, f"{out}/_checkpoint", pattern="readings.parquet").awaitTermination()
+    return latest(spark.read.parquet(f"{out}/classified"), WINDOW_KEY).select(
+        *WINDOW_KEY, "word", "neighbor_device_id", "distance", "prediction")

@@ -168,7 +168,7 @@ def test_window_word_stream_resumes_without_loss_or_repeats(spark):
     # More readings arrive (with repeats of earlier ones) after a stop; the stream resumes.
     pdf.iloc[300:].to_parquet(os.path.join(src, "readings2.parquet"), index=False, coerce_timestamps="us")
     window_words.start_window_words(spark, src, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).toPandas()
+    got = window_words.read_words(spark, out).toPandas()
     assert not got.duplicated(["device_id", "channel", "word_idx"]).any()
     clean = pdf.drop_duplicates("reading_id")
     clean = clean[((clean["received_at"] - clean["ts"]) <= pd.Timedelta(minutes=10))
