@@ -115,11 +115,9 @@ def build_training_bags(spark: SparkSession, sf_dir: str, path: str) -> DataFram
 
     Rerunning this job refreshes the table the stream reads on every batch.
     """
-    r = R.shared_readings(spark, sf_dir, ["reading_id", "device_id", "channel", "ts", "value"])
-    words, summary = R.multichannel_words(r)
+    bags, summary = R.multichannel_terms(spark, sf_dir)
     devices = tables.read(spark, sf_dir, "devices").select("device_id", "model", "condition")
-    terms = words.select("device_id", F.concat_ws(":", "channel", "word").alias("term"))
-    bags = feat.bag_of_words(terms, ["device_id"], "term").withColumn("_all", F.lit(1))
+    bags = bags.withColumn("_all", F.lit(1))
     all_docs = summary.select("device_id").withColumn("_all", F.lit(1))
     idf = feat.word_idf(bags, feat.document_counts(all_docs, ["_all"]), ["_all"], "term")
     vecs = feat.tfidf(bags, idf, ["_all"], ["device_id"], "term")
