@@ -83,7 +83,8 @@ def device_surprise(counts: DataFrame, devices: DataFrame) -> DataFrame:
 
 def unusual_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The devices of each model, from the one whose patterns are least likely among the model's normal devices."""
-    counts = piece_words(read_pieces(spark, sf_dir)).groupBy(*CHANNEL, "word").agg(F.count(F.lit(1)).alias("n"))
+    words = piece_words(read_pieces(spark, sf_dir)).select(*CHANNEL, F.explode("words").alias("word"))
+    counts = words.groupBy(*CHANNEL, "word").agg(F.count(F.lit(1)).alias("n"))
     found = cut_lineage(device_surprise(counts, tables.read(spark, sf_dir, "devices")).withColumn("order", -F.round("surprise", DIGITS)))
     # Ranked by bands of a hundredth of a bit, so that no task holds all devices of a model.
     placed = ordered.row_positions(found, ["model"], ["order", "device_id"], F.floor(F.col("order") * 100), "place")
