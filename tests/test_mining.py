@@ -3,6 +3,7 @@ import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from symseries.plans import mining
@@ -30,6 +31,12 @@ def test_cluster_series_is_a_fixed_point(spark, sf001):
             assert dists[assign[i]] <= min(dists.values()) + 1e-9
 
 
+def test_centres_without_members_are_left_alone():
+    docs = pa.RecordBatch.from_pylist([{"dataset": 1, "split": "train", "w": 4, "nb": 5, "a": 5, "codes": codes, "weights": [1.0] * len(codes)} for codes in ([0], [2], [3])])
+    centres = {(1, "train", 4, 5, 5): np.array([[0.0, 0, 1, 0], [mining.FAR] * 4, [1.0, 0, 0, 0]])}
+    assert mining._nearest_centres(docs, centres).tolist() == [2, 0, 0]  # equally near ones: the first
+
+
 def test_unfinished_clusters_are_not_returned(spark, sf0001, monkeypatch):
     monkeypatch.setattr(mining, "MAX_ROUNDS", 1)
     with pytest.raises(RuntimeError, match="after 1 rounds"):
