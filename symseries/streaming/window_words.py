@@ -9,7 +9,7 @@ from its earliest new reading on, and stores the windows that changed as a new v
 However readings are dealt into batches, the latest versions equal the
 windows of the whole table.  Every 256th window is a mark with its first reading.
 A batch counts on from the last mark before its new readings, so it reads
-little of a channel's past.  Channels are cut by hours, so none has to fit into one task.
+little of a channel's past.  Busy channels are spread over many tasks, so none has to fit into one.
 
 A batch writes one folder named by its id, with overwrite, and reads versions of
 smaller ids only.  With the checkpoint, a restart neither loses nor repeats a window.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sax
 from ..operators import features as feat
-from ..operators import ordered
+from ..operators import stretches
 from ..plans import readings as R
 from ..session import cut_lineage, new_output_dir
 from ..sources import sinks, tables
@@ -63,12 +63,18 @@ def cut_batch(spark: SparkSession, readings_dir: str, windows_dir: str, batch_id
         *R.CHANNEL, "first", F.coalesce("m.start", "first").alias("since"), F.coalesce("m.word_idx", F.lit(0)).alias("base")))
     oldest = cuts.agg(F.min(F.to_date("since.ts"))).first()[0]
     changed = clean.where(F.col("day") >= F.lit(oldest)).join(cuts, R.CHANNEL).where(place >= F.col("since"))
-    placed = ordered.row_positions(changed, R.CHANNEL, ["ts", "reading_id"], ordered.time_bucket(F.col("ts")))
-    windows = placed.groupBy(*R.CHANNEL, "first", F.expr(f"base + pos div {CFG.window}").alias("word_idx")).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "reading_id", "value"))).alias("p"), F.max(place).alias("last"))
+    packed = stretches.packed(changed.withColumn("ts", F.unix_micros("ts")), R.CHANNEL, ["ts", "reading_id"], ["value"])
+    placed = packed.select("stretch", "ts", "reading_id", "value").join(stretches.offsets(packed, R.CHANNEL), "stretch")
+    blocks = stretches.blocks(placed, R.CHANNEL, ["ts", "reading_id", "value"], R.BLOCK).join(cuts, R.CHANNEL)
+    windows = blocks.select("*", F.explode(F.expr(f"sequence(0, (size(ts) - 1) div {CFG.window})")).alias("i")).select(
+        *R.CHANNEL, "first", (F.col("base") + F.col("block") * (R.BLOCK // CFG.window) + F.col("i")).alias("word_idx"),
+        *[F.slice(name, (F.col("i") * CFG.window + 1).cast("int"), CFG.window).alias(name) for name in ("ts", "reading_id")],
+        F.slice("value", (F.col("i") * CFG.window + 1).cast("int"), CFG.window).alias("values"))
+    start, end = (F.timestamp_micros(F.element_at("ts", i)) for i in (1, -1))
+    last = F.struct(end.alias("ts"), F.element_at("reading_id", -1).alias("reading_id"))
     word = sax.window_word("values", CFG.window, CFG.nbins, CFG.cuts, CFG.alphabet)
-    (windows.where("last >= first").withColumn("values", F.col("p.value")).select(
-        *WINDOW_KEY, F.col("p")[0]["ts"].alias("start_ts"), F.col("p")[0]["reading_id"].alias("start_id"), F.col("last.ts").alias("end_ts"),
+    (windows.where(last >= F.col("first")).select(
+        *WINDOW_KEY, start.alias("start_ts"), F.col("reading_id")[0].alias("start_id"), end.alias("end_ts"),
         F.when(F.size("values") == CFG.window, word).alias("word"), (F.col("word_idx") % MARK_EVERY == 0).alias("mark"))
      .write.mode("overwrite").partitionBy("mark").parquet(f"{windows_dir}/batch={batch_id}"))
     return stored_versions(spark, windows_dir).where((F.col("batch") == batch_id) & F.col("word").isNotNull())
@@ -136,15 +142,13 @@ def classify_windows(windows: DataFrame, bags: DataFrame, devices: DataFrame) ->
     """
     q = windows.join(devices.select("device_id", "model"), "device_id").withColumn(
         "term", F.concat_ws(":", "channel", "word"))
-    hits = q.join(bags.select("model", "term", F.col("device_id").alias("_nd"), "condition", "weight"),
-                  ["model", "term"], "left")
-    scored = hits.withColumn("_d2", F.lit(2.0) - 2 * F.coalesce(F.col("weight"), F.lit(0.0)))
-    keys = ["device_id", "channel", "word_idx"]
-    best_hit = scored.where(F.col("_nd").isNotNull()).groupBy(*keys, "model", "word").agg(
-        F.min_by(F.struct("_nd", "condition", "_d2"), F.struct(F.round("_d2", 9), "_nd")).alias("_b"))
+    # The nearest device with a term is the same for all windows, so it is found once for each model and term.
+    d2 = F.lit(2.0) - 2 * F.col("weight")
+    best_hit = bags.groupBy("model", "term").agg(F.min_by(
+        F.struct(F.col("device_id").alias("_nd"), "condition", d2.alias("_d2")), F.struct(F.round(d2, 9), "device_id")).alias("_b"))
     fallback = bags.groupBy("model").agg(F.min_by(F.struct("device_id", "condition"), "device_id").alias("_f"))
-    base = q.select(*keys, "model", "word").join(best_hit, keys + ["model", "word"], "left").join(
-        fallback, "model", "left")
+    keys = ["device_id", "channel", "word_idx"]
+    base = q.join(best_hit, ["model", "term"], "left").join(fallback, "model", "left")
     use_hit = F.col("_b").isNotNull() & (F.col("_b._d2") < 2.0)
     return base.where(F.col("_b").isNotNull() | F.col("_f").isNotNull()).select(
         *keys, "word",
