@@ -30,6 +30,9 @@ from pyspark.sql import types as T
 BLOCK_SIZE = 2048
 #: Series per block for dense distances, and values that are compared at once.
 DENSE_BLOCK_SIZE, DENSE_VALUES = 512, 1 << 22
+#: Series per block for DTW, as larger blocks have nearer neighbours, which rule out more pairs; and how many get
+#: their lower bounds at once, so that these stay in a processor's cache.
+DTW_BLOCK_SIZE, BOUNDED = 1024, 256
 #: Decimal places of squared distances when ordering neighbours.
 DIST_DIGITS = 9
 
@@ -215,6 +218,7 @@ def knn_dense(queries: DataFrame, cands: DataFrame, group: list[str], k: int, *,
     differ by more than ``band`` are not candidates).  Returns
     ``group + [query_id, neighbor_id, distance, rank]``.
     """
+    block_size = block_size or (DTW_BLOCK_SIZE if metric == "dtw" else DENSE_BLOCK_SIZE)
     q_ids = queries.select(*group, F.col(query_id).alias("_id"), F.col(values).alias("_x"))
     c_ids = cands.select(*group, F.col(cand_id).alias("_id"), F.col(values).alias("_x"))
     qb, q_counts = _blocks(q_ids.select(*group, "_id"), group, "_id", block_size)
@@ -274,24 +278,29 @@ def _padded(series: list[np.ndarray], length: int) -> np.ndarray:
     return out
 
 
-def dtw_bounds(x: np.ndarray, series: np.ndarray, sizes: np.ndarray, band: int) -> np.ndarray:
-    """Lower bounds of the squared DTW cost between ``x`` and each row of ``series`` (filled up with NaN).
+def envelopes(series: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest and highest value at most ``band`` places from each position of every row (filled up with NaN)."""
+    low, high, length = np.full(series.shape, np.inf), np.full(series.shape, -np.inf), series.shape[1]
+    for step in range(-min(band, length - 1), min(band, length - 1) + 1):
+        here, there = slice(max(0, -step), length - max(0, step)), slice(max(0, step), length - max(0, -step))
+        np.fmin(low[:, here], series[:, there], out=low[:, here])
+        np.fmax(high[:, here], series[:, there], out=high[:, here])
+    return low, high
+
+
+def dtw_bounds(x: np.ndarray, first: np.ndarray, last: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Lower bounds of the squared DTW cost between ``x`` and series with these ends and envelopes.
 
     Both ends are aligned with each other.  Every other point of ``x`` is aligned with a point at most
-    ``band`` places away, so it costs at least its distance from the range of
-    those points (Keogh's envelope).
+    a band away, so it costs at least its distance from the range of those points (Keogh's envelope).
     """
-    n, length = len(x), series.shape[1]
-    wide = np.full((len(series), max(n, length) + 2 * band), np.nan)
-    wide[:, band : band + length] = series
-    around = np.lib.stride_tricks.sliding_window_view(wide, 2 * band + 1, axis=1)[:, :n]
-    with np.errstate(invalid="ignore"):
-        low, high = np.fmin.reduce(around, axis=2), np.fmax.reduce(around, axis=2)
-        outside = np.nan_to_num(np.maximum(np.maximum(low - x, x - high), 0.0)) ** 2
-    first, last = (x[0] - series[:, 0]) ** 2, (x[-1] - series[np.arange(len(series)), sizes - 1]) ** 2
+    n = len(x)
     if n == 1:
-        return np.maximum(first, last)
-    return outside[:, 1:-1].sum(axis=1) + first + np.where(sizes > 1, last, 0.0)
+        return np.maximum((x[0] - first) ** 2, (x[0] - last) ** 2)
+    inner = x[1:-1]
+    outside = np.maximum(low[:, 1 : n - 1] - inner, inner - high[:, 1 : n - 1])
+    np.maximum(outside, 0.0, out=outside)
+    return np.einsum("ij,ij->i", outside, outside) + (x[0] - first) ** 2 + (x[-1] - last) ** 2
 
 
 def dtw_costs(xs: np.ndarray, ys: np.ndarray, nx: np.ndarray, ny: np.ndarray, band: int, limits: np.ndarray) -> np.ndarray:
@@ -334,10 +343,16 @@ def nearest_dtw(xs: list[np.ndarray], ys: list[np.ndarray], band: int, k: int) -
     x, y = _padded(xs, length), _padded(ys, length)
     nx, ny = np.array([*map(len, xs)]), np.array([*map(len, ys)])
     bounds = np.full(costs.shape, np.inf)
+    # By length, so that the candidates of a length lie side by side and each envelope is found once.
+    by_size = np.argsort(ny, kind="stable")
+    sizes, sorted_y = ny[by_size], y[by_size]
+    first, last = sorted_y[:, 0], sorted_y[np.arange(len(ys)), sizes - 1]
+    low, high = envelopes(sorted_y, band)
     for i, values in enumerate(xs):
-        fits = np.flatnonzero((np.abs(ny - nx[i]) <= band) & (ny > 0) & (nx[i] > 0))
-        if len(fits):
-            bounds[i, fits] = dtw_bounds(values, y[fits], ny[fits], band)
+        end = np.searchsorted(sizes, nx[i] + band, side="right") if nx[i] else 0
+        for start in range(np.searchsorted(sizes, max(1, nx[i] - band)), end, BOUNDED):
+            fits = slice(start, min(start + BOUNDED, end))
+            bounds[i, by_size[fits]] = dtw_bounds(values, first[fits], last[fits], low[fits], high[fits])
     order, start, count = np.argsort(bounds, axis=1, kind="stable"), 0, k
     while start < len(ys):
         kth = np.partition(costs, min(k, len(ys)) - 1, axis=1)[:, min(k, len(ys)) - 1] * (1 + 1e-9) + 10.0**-DIST_DIGITS
